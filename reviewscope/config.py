@@ -46,6 +46,33 @@ class SamplingSettings:
     chunk_size: int = 250
 
 
+@dataclass(frozen=True)
+class CorpusSettings:
+    """Document cleaning, vectorising and topic-model settings."""
+
+    max_run: int = 2
+    clip_keep: int = 120
+    clip_above: int = 140
+    usable_min_chars: int = 100
+    usable_min_reviews: int = 25
+    sample_per_cell: int = 400
+    seed: int = 42
+    ngram_min_df: int = 10
+    phrase_n: tuple[int, int] = (2, 3)
+    phrase_min_df: int = 20
+    phrase_max_df_ratio: float = 0.20
+    phrase_max_features: int = 40_000
+    tfidf_min_df: int = 25
+    tfidf_max_df_ratio: float = 0.35
+    tfidf_max_features: int = 30_000
+    topics: int = 15
+    max_iter: int = 400
+    sweep_topics: tuple[int, ...] = (10, 12, 15, 18)
+    theme_min_reviews: int = 2
+    positive_sample: int = 50
+    negative_sample: int = 20
+
+
 @dataclass(frozen=True)
 class Settings:
     readiness: ReadinessCutoffs = field(default_factory=ReadinessCutoffs)
@@ -53,6 +80,7 @@ class Settings:
     products: ProductThresholds = field(default_factory=ProductThresholds)
     trust: TrustThresholds = field(default_factory=TrustThresholds)
     sampling: SamplingSettings = field(default_factory=SamplingSettings)
+    corpus: CorpusSettings = field(default_factory=CorpusSettings)
     long_review_chars: int = 250
 
 

@@ -54,3 +54,14 @@ def discrete_percentiles(
 def interpolated_percentile(c: Column, q: float) -> Column:
     """Linear-interpolation percentile (position q x (n - 1)), exact."""
     return F.percentile(c, F.lit(q))
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row global aggregate to every row of ``df``.
+
+    The join is an equi-join on a constant key against a broadcast single row,
+    so it plans as a broadcast hash join rather than a cartesian product.
+    """
+    key = "_scalar_key"
+    right = F.broadcast(one_row.withColumn(key, F.lit(1)))
+    return df.withColumn(key, F.lit(1)).join(right, key, "left").drop(key)

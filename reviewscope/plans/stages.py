@@ -62,6 +62,13 @@ class ReviewStages:
     def theme_label(self) -> DataFrame:
         return self.source("theme_label")
 
+    def memo(self, key, build):
+        """Build a keyed stage once (stages that take an argument, such as a text view)."""
+        cache = self.__dict__.setdefault("_memo", {})
+        if key not in cache:
+            cache[key] = build()
+        return cache[key]
+
     # -- lineage cuts ------------------------------------------------------
     def materialize(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` under the stage folder and return the re-read table.
