@@ -15,134 +15,149 @@ from reviewscope.operators import catalog as C
 from reviewscope.operators import profile as P
 from reviewscope.operators import reports as R
 from reviewscope.plans.stages import ReviewStages, stages_for_run
+from reviewscope.sources.sinks import publish
+from reviewscope.sources.tables import fresh_folder
 
 
-def _s(spark: SparkSession, root: str) -> ReviewStages:
+def stages(spark: SparkSession, root: str) -> ReviewStages:
     return stages_for_run(spark, root, "analysis")
 
 
 # -- catalogue -----------------------------------------------------------------
 def core_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).core_reviews.select(*C.CORE_REVIEW_COLUMNS)
+    return stages(spark, root).core_reviews.select(*C.CORE_REVIEW_COLUMNS)
 
 
 def core_products(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).core_products.select(*C.CORE_PRODUCT_COLUMNS)
+    return stages(spark, root).core_products.select(*C.CORE_PRODUCT_COLUMNS)
 
 
 def taxonomy_census(spark: SparkSession, root: str) -> DataFrame:
-    return C.taxonomy_census(_s(spark, root).core_products)
+    return C.taxonomy_census(stages(spark, root).core_products)
 
 
 def filtered_category_products(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).filtered_products
+    return stages(spark, root).filtered_products
 
 
 def filtered_category_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).filtered_reviews
+    return stages(spark, root).filtered_reviews
 
 
 def product_retention(spark: SparkSession, root: str) -> DataFrame:
-    s = _s(spark, root)
+    s = stages(spark, root)
     return C.product_retention(s.core_products, s.filtered_products)
 
 
 def review_retention(spark: SparkSession, root: str) -> DataFrame:
-    s = _s(spark, root)
+    s = stages(spark, root)
     return C.review_retention(s.core_reviews, s.filtered_products, s.filtered_reviews)
 
 
 # -- profiles --------------------------------------------------------------------
 def profile_reviews_overview(spark: SparkSession, root: str) -> DataFrame:
-    return P.review_overview(_s(spark, root).filtered_reviews)
+    return P.review_overview(stages(spark, root).filtered_reviews)
 
 
 def profile_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return P.rating_distribution(_s(spark, root).filtered_reviews)
+    return P.rating_distribution(stages(spark, root).filtered_reviews)
 
 
 def profile_text_quality(spark: SparkSession, root: str) -> DataFrame:
-    return P.text_quality(_s(spark, root).filtered_reviews)
+    return P.text_quality(stages(spark, root).filtered_reviews)
 
 
 def profile_products_quality(spark: SparkSession, root: str) -> DataFrame:
-    return P.product_quality(_s(spark, root).filtered_products)
+    return P.product_quality(stages(spark, root).filtered_products)
 
 
 def profile_join_quality(spark: SparkSession, root: str) -> DataFrame:
-    s = _s(spark, root)
+    s = stages(spark, root)
     return P.join_quality(s.filtered_reviews, s.filtered_products)
 
 
 def profile_value_quality(spark: SparkSession, root: str) -> DataFrame:
-    return P.value_quality(_s(spark, root).filtered_reviews)
+    return P.value_quality(stages(spark, root).filtered_reviews)
 
 
 def profile_duplicate_signals(spark: SparkSession, root: str) -> DataFrame:
-    return P.duplicate_signals(_s(spark, root).filtered_reviews)
+    return P.duplicate_signals(stages(spark, root).filtered_reviews)
 
 
 def profile_text_readiness(spark: SparkSession, root: str) -> DataFrame:
-    return P.text_readiness(_s(spark, root).filtered_reviews)
+    return P.text_readiness(stages(spark, root).filtered_reviews)
 
 
 def profile_metadata_readiness(spark: SparkSession, root: str) -> DataFrame:
-    return P.metadata_readiness(_s(spark, root).filtered_products)
+    return P.metadata_readiness(stages(spark, root).filtered_products)
 
 
 def profile_price_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).price_distribution
+    return stages(spark, root).price_distribution
 
 
 # -- analysis base ---------------------------------------------------------------
 def reviews_analysis_base(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).reviews_base
+    return stages(spark, root).reviews_base
 
 
 def products_analysis_base(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).products_base.select(*B.PRODUCT_BASE_COLUMNS)
+    return stages(spark, root).products_base.select(*B.PRODUCT_BASE_COLUMNS)
+
+
+def review_product_analysis_base(spark: SparkSession, root: str) -> DataFrame:
+    """Write every stage from the core tables to the joined base, and return the joined base."""
+    s = stages(spark, root)
+    s.materialize(s.core_reviews, "core_reviews", ["review_month"])
+    s.materialize(s.core_products, "core_products")
+    s.materialize(s.filtered_products, "filtered_category_products")
+    s.materialize(s.filtered_reviews, "filtered_category_reviews", ["review_month"])
+    s.materialize(s.price_distribution, "profile_price_distribution")
+    s.materialize(s.reviews_base, "reviews_analysis_base", ["review_month"])
+    s.materialize(s.products_base, "products_analysis_base")
+    return s.analysis_base
 
 
 def analysis_scopes(spark: SparkSession, root: str) -> DataFrame:
-    return B.analysis_scopes(_s(spark, root).analysis_base)
+    return B.analysis_scopes(stages(spark, root).analysis_base)
 
 
 def scope_category_summary(spark: SparkSession, root: str) -> DataFrame:
-    return B.scope_summary(_s(spark, root).analysis_base)
+    return B.scope_summary(stages(spark, root).analysis_base)
 
 
 def exclusion_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).exclusion_summary
+    return stages(spark, root).exclusion_summary
 
 
 def exclusion_details(spark: SparkSession, root: str) -> DataFrame:
-    return B.exclusion_details(_s(spark, root).exclusion_summary)
+    return B.exclusion_details(stages(spark, root).exclusion_summary)
 
 
 def readiness_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).readiness_summary
+    return stages(spark, root).readiness_summary
 
 
 def base_audit(spark: SparkSession, root: str) -> DataFrame:
-    s = _s(spark, root)
+    s = stages(spark, root)
     return B.base_audit(s.reviews_base, s.products_base, s.analysis_base)
 
 
 # -- signals -----------------------------------------------------------------------
 def use_case_readiness(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).use_case_readiness
+    return stages(spark, root).use_case_readiness
 
 
 def monthly_category_signals(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).monthly_signals
+    return stages(spark, root).monthly_signals
 
 
 def monthly_eligibility(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).monthly_eligibility
+    return stages(spark, root).monthly_eligibility
 
 
 def month_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).month_coverage
+    return stages(spark, root).month_coverage
 
 
 MONTHLY_TREND_COLUMNS = [
@@ -154,15 +169,15 @@ MONTHLY_TREND_COLUMNS = [
 
 
 def monthly_trends(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).monthly_trends.select(*MONTHLY_TREND_COLUMNS)
+    return stages(spark, root).monthly_trends.select(*MONTHLY_TREND_COLUMNS)
 
 
 def product_risk_signals(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).product_signals
+    return stages(spark, root).product_signals
 
 
 def product_sample_eligibility(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).product_eligibility.select(
+    return stages(spark, root).product_eligibility.select(
         "category_name", "parent_asin", "review_count", "text_analysis_ready_review_count",
         "text_analysis_ready_ratio", "product_sample_size_band", "is_product_analysis_eligible",
         "is_high_confidence_product_analysis_eligible",
@@ -170,28 +185,28 @@ def product_sample_eligibility(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_risk_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).risk_ranking
+    return stages(spark, root).risk_ranking
 
 
 def price_band_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).price_band_summary
+    return stages(spark, root).price_band_summary
 
 
 def verified_rating_behavior(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).verified_behavior
+    return stages(spark, root).verified_behavior
 
 
 def polarization_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).polarization
+    return stages(spark, root).polarization
 
 
 # -- prioritisation ----------------------------------------------------------------
 def category_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).coverage
+    return stages(spark, root).coverage
 
 
 def category_feedback_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).feedback
+    return stages(spark, root).feedback
 
 
 ISSUE_PRIORITY_COLUMNS = [
@@ -202,11 +217,11 @@ ISSUE_PRIORITY_COLUMNS = [
 
 
 def product_issue_priority(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).issue_priority.select(*ISSUE_PRIORITY_COLUMNS)
+    return stages(spark, root).issue_priority.select(*ISSUE_PRIORITY_COLUMNS)
 
 
 def category_price_behavior(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).price_behavior.select(
+    return stages(spark, root).price_behavior.select(
         "category_name", "price_band", "price_band_order", "review_count", "average_rating",
         "low_rating_ratio", "price_analysis_coverage_ratio", "price_analysis_coverage_level",
         "price_interpretation_strength",
@@ -214,15 +229,15 @@ def category_price_behavior(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_review_trust(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).trust
+    return stages(spark, root).trust
 
 
 def category_metadata_readiness(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).metadata
+    return stages(spark, root).metadata
 
 
 def product_content_gap_priority(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).content_gaps
+    return stages(spark, root).content_gaps
 
 
 CATEGORY_TREND_COLUMNS = [
@@ -234,24 +249,24 @@ CATEGORY_TREND_COLUMNS = [
 
 
 def category_feedback_trends(spark: SparkSession, root: str) -> DataFrame:
-    return _s(spark, root).trends.select(*CATEGORY_TREND_COLUMNS)
+    return stages(spark, root).trends.select(*CATEGORY_TREND_COLUMNS)
 
 
 # -- reports ---------------------------------------------------------------------------
 def report_product_issue_actions(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_issue_actions(_s(spark, root).issue_priority)
+    return R.report_issue_actions(stages(spark, root).issue_priority)
 
 
 def report_category_review_trust(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_trust(_s(spark, root).trust)
+    return R.report_trust(stages(spark, root).trust)
 
 
 def top_products_per_level(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_products_per_level(_s(spark, root).issue_priority)
+    return R.top_products_per_level(stages(spark, root).issue_priority)
 
 
 def priority_label_counts(spark: SparkSession, root: str) -> DataFrame:
-    s = _s(spark, root)
+    s = stages(spark, root)
     return R.label_counts(s.issue_priority, s.content_gaps, s.trends)
 
 
@@ -276,6 +291,13 @@ def strategy_tables(s: ReviewStages) -> dict[str, DataFrame]:
     }
 
 
+def business_strategy_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the eight strategy tables and seven reports, each replaced whole, and report row counts."""
+    s = stages(spark, root)
+    out = fresh_folder(spark, "strategy")
+    return row_counts(spark, publish(strategy_tables(s), out))
+
+
 def row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Row counts of written Parquet tables, read back from their folders."""
     parts = [spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.lit(1).alias("_one"))
