@@ -78,6 +78,9 @@ class ReviewStages:
         if self.stage_root is None:
             return df
         path = os.path.join(self.stage_root, name)
+        if name in self.__dict__.setdefault("_written", set()):
+            return self.spark.read.parquet(path).select(*df.columns)
+        self._written.add(name)
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -145,7 +148,8 @@ class ReviewStages:
 
     @cached_property
     def monthly_eligibility(self) -> DataFrame:
-        return M.monthly_eligibility(self.monthly_signals, self.settings.months)
+        return self.materialize(M.monthly_eligibility(self.monthly_signals, self.settings.months),
+                                "monthly_eligibility")
 
     @cached_property
     def month_coverage(self) -> DataFrame:
@@ -161,7 +165,8 @@ class ReviewStages:
 
     @cached_property
     def product_eligibility(self) -> DataFrame:
-        return M.product_eligibility(self.product_signals, self.settings.products)
+        return self.materialize(M.product_eligibility(self.product_signals, self.settings.products),
+                                "product_sample_eligibility")
 
     @cached_property
     def risk_ranking(self) -> DataFrame:
@@ -182,8 +187,9 @@ class ReviewStages:
     # -- prioritisation ----------------------------------------------------
     @cached_property
     def coverage(self) -> DataFrame:
-        return PR.coverage_summary(self.readiness_summary, self.exclusion_summary, self.month_coverage,
-                                   self.settings.readiness)
+        cov = PR.coverage_summary(self.readiness_summary, self.exclusion_summary, self.month_coverage,
+                                  self.settings.readiness)
+        return self.materialize(cov, "category_coverage_summary")
 
     @cached_property
     def feedback(self) -> DataFrame:
@@ -191,7 +197,8 @@ class ReviewStages:
 
     @cached_property
     def issue_priority(self) -> DataFrame:
-        return PR.issue_priority(self.product_eligibility, self.coverage, self.settings.products)
+        return self.materialize(PR.issue_priority(self.product_eligibility, self.coverage, self.settings.products),
+                                "product_issue_priority")
 
     @cached_property
     def price_behavior(self) -> DataFrame:
