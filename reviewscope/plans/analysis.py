@@ -25,11 +25,17 @@ def stages(spark: SparkSession, root: str) -> ReviewStages:
 
 # -- catalogue -----------------------------------------------------------------
 def core_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).core_reviews.select(*C.CORE_REVIEW_COLUMNS)
+    """The core review table, written partitioned by month and clustered by category, product and variant."""
+    s = stages(spark, root)
+    return s.materialize(s.core_reviews.select(*C.CORE_REVIEW_COLUMNS), "core_reviews", ["review_month"],
+                         ["category_name", "parent_asin", "asin"])
 
 
 def core_products(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).core_products.select(*C.CORE_PRODUCT_COLUMNS)
+    """The core product table, one row per (category, product), clustered by category and product."""
+    s = stages(spark, root)
+    return s.materialize(s.core_products.select(*C.CORE_PRODUCT_COLUMNS), "core_products", None,
+                         ["category_name", "parent_asin"])
 
 
 def taxonomy_census(spark: SparkSession, root: str) -> DataFrame:
@@ -37,11 +43,13 @@ def taxonomy_census(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filtered_category_products(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).filtered_products
+    s = stages(spark, root)
+    return s.materialize(s.filtered_products, "filtered_category_products")
 
 
 def filtered_category_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).filtered_reviews
+    s = stages(spark, root)
+    return s.materialize(s.filtered_reviews, "filtered_category_reviews", ["review_month"])
 
 
 def product_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +64,8 @@ def review_retention(spark: SparkSession, root: str) -> DataFrame:
 
 # -- profiles --------------------------------------------------------------------
 def profile_reviews_overview(spark: SparkSession, root: str) -> DataFrame:
-    return P.review_overview(stages(spark, root).filtered_reviews)
+    s = stages(spark, root)
+    return s.materialize(P.review_overview(s.filtered_reviews), "profile_reviews_overview")
 
 
 def profile_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -98,11 +107,13 @@ def profile_price_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 # -- analysis base ---------------------------------------------------------------
 def reviews_analysis_base(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).reviews_base
+    s = stages(spark, root)
+    return s.materialize(s.reviews_base, "reviews_analysis_base", ["review_month"])
 
 
 def products_analysis_base(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).products_base.select(*B.PRODUCT_BASE_COLUMNS)
+    s = stages(spark, root)
+    return s.materialize(s.products_base.select(*B.PRODUCT_BASE_COLUMNS), "products_analysis_base")
 
 
 def review_product_analysis_base(spark: SparkSession, root: str) -> DataFrame:
@@ -115,11 +126,17 @@ def review_product_analysis_base(spark: SparkSession, root: str) -> DataFrame:
     s.materialize(s.price_distribution, "profile_price_distribution")
     s.materialize(s.reviews_base, "reviews_analysis_base", ["review_month"])
     s.materialize(s.products_base, "products_analysis_base")
-    return s.analysis_base
+    base = s.analysis_base
+    s.materialize(base, "review_product_analysis_base_by_month", ["review_month"])
+    return base
 
 
 def analysis_scopes(spark: SparkSession, root: str) -> DataFrame:
-    return B.analysis_scopes(stages(spark, root).analysis_base)
+    """Write the four scope tables (all base columns, by month) and count rows per scope and category."""
+    s = stages(spark, root)
+    for kind in B.SCOPES:
+        s.materialize(s.scope(kind), f"review_product_{kind}_analysis_scope", ["review_month"])
+    return B.analysis_scopes(s.analysis_base)
 
 
 def scope_category_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +202,8 @@ def product_sample_eligibility(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_risk_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).risk_ranking
+    s = stages(spark, root)
+    return s.materialize(s.risk_ranking, "product_risk_ranking")
 
 
 def price_band_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -237,7 +255,8 @@ def category_metadata_readiness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_content_gap_priority(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).content_gaps
+    s = stages(spark, root)
+    return s.materialize(s.content_gaps, "product_content_gap_priority")
 
 
 CATEGORY_TREND_COLUMNS = [

@@ -133,8 +133,15 @@ class CorpusStages(ReviewStages):
     def d_documents(self) -> DataFrame:
         return self.documents.where(F.col("analysis_pool_role") == S.ROLE_BY_COHORT["Dissatisfaction"])
 
+    def view_roles(self, view: str = "broad") -> DataFrame:
+        """The documents of one view with their analysis role."""
+        return self.view(view).select("document_id").join(
+            self.documents.select("document_id", "analysis_pool_role"), "document_id")
+
     def vocabulary(self, view: str = "broad") -> DataFrame:
-        return V.fit_tfidf(self.view_tf(view), self.d_documents(), self.c.tfidf_min_df, self.c.tfidf_max_df_ratio,
+        fit_docs = self.view_roles(view).where(
+            F.col("analysis_pool_role") == S.ROLE_BY_COHORT["Dissatisfaction"])
+        return V.fit_tfidf(self.view_tf(view), fit_docs, self.c.tfidf_min_df, self.c.tfidf_max_df_ratio,
                            self.c.tfidf_max_features)
 
     def tfidf(self, view: str = "broad") -> DataFrame:

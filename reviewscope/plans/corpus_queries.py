@@ -19,12 +19,14 @@ from reviewscope.operators import topics as TP
 from reviewscope.plans.analysis import row_counts
 from reviewscope.operators.stats import with_scalars
 from reviewscope.plans.corpus import VIEWS, CorpusStages
+from reviewscope.plans.stages import shared_stage_folder
+from reviewscope.sources.sheets import export_sheet, read_sheet
 from reviewscope.sources.sinks import publish
 from reviewscope.sources.tables import fresh_folder
 
 
 def stages(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> CorpusStages:
-    return CorpusStages(spark, root, settings, stage_root=fresh_folder(spark, "corpus"))
+    return CorpusStages(spark, root, settings, stage_root=shared_stage_folder(spark, root, settings))
 
 
 # -- text foundation -----------------------------------------------------------------
@@ -45,13 +47,15 @@ def text_foundation(spark: SparkSession, root: str, settings: Settings = DEFAULT
 
 
 def text_modeling_scope(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return stages(spark, root, settings).text_modeling_scope.select(
+    s = stages(spark, root, settings)
+    return s.materialize(s.text_modeling_scope, "text_modeling_scope").select(
         "parent_asin", "asin", "user_id", "review_timestamp_ms", "sentiment_cohort", "price_band",
         "issue_priority_level")
 
 
 def sampling_strata(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return stages(spark, root, settings).strata
+    s = stages(spark, root, settings)
+    return s.materialize(s.strata, "sampling_strata")
 
 
 def balanced_review_sample(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -158,7 +162,11 @@ def clipping_impact(spark: SparkSession, root: str, settings: Settings = DEFAULT
 
 
 def cause_view_tokens(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return stages(spark, root, settings).views
+    """The three token views; their length statistics are written beside them."""
+    s = stages(spark, root, settings)
+    views = s.materialize(s.views, "cause_view_tokens")
+    s.materialize(T.cause_view_stats(views), "cause_view_stats")
+    return views
 
 
 def lexicon_coverage(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -181,7 +189,7 @@ def term_cohort_lift(spark: SparkSession, root: str, settings: Settings = DEFAUL
     n_docs = s.view("broad").count()
     tf = s.view_tf("broad")
     terms = V.ngram_counts(tf, n_docs, s.c.ngram_min_df)
-    return V.term_lift(tf, terms, s.documents)
+    return V.term_lift(tf, terms, s.view_roles("broad"))
 
 
 # -- themes -----------------------------------------------------------------------------
@@ -196,7 +204,11 @@ def match_themes(spark: SparkSession, root: str, settings: Settings = DEFAULT) -
 
 
 def document_themes(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return stages(spark, root, settings).doc_themes
+    """Per-document themes; the long (document, theme) counts are stored beside them."""
+    s = stages(spark, root, settings)
+    s.materialize(s.pairs.select("document_id", "bucket_name", "matched_review_count", "matched_review_ratio",
+                                 "holds"), "document_theme_counts")
+    return s.doc_themes
 
 
 def primary_theme(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -214,22 +226,39 @@ def threshold_sensitivity(spark: SparkSession, root: str, settings: Settings = D
 
 
 def positive_validation_sample(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Matched reviews to judge per theme, also exported as a CSV sheet with a header."""
     s = stages(spark, root, settings)
-    return K.positive_sample(s.matches, s.pairs, s.c.positive_sample, s.c.seed)
+    sample = s.materialize(K.positive_sample(s.matches, s.pairs, s.c.positive_sample, s.c.seed),
+                           "positive_validation_sample")
+    export_sheet(sample, fresh_folder(spark, "positive-validation-sheet"))
+    return sample
 
 
 def negative_validation_sample(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Unmatched reviews to check for missed themes, also exported as a CSV sheet with a header."""
     s = stages(spark, root, settings)
-    return K.negative_sample(s.matches, s.doc_themes, s.c.negative_sample, s.c.seed)
+    sample = s.materialize(K.negative_sample(s.matches, s.doc_themes, s.c.negative_sample, s.c.seed),
+                           "negative_validation_sample")
+    export_sheet(sample, fresh_folder(spark, "negative-validation-sheet"))
+    return sample
+
+
+def _label_sheet(s: CorpusStages) -> DataFrame:
+    """The hand-filled labels, taken through their CSV sheet form and read back."""
+    labels = s.theme_label.select("label_id", "sheet", "bucket_name", "cohort_role", "verdict", "error_type",
+                                  "validation_note")
+    path = export_sheet(labels, fresh_folder(s.spark, "label-sheet"))
+    return read_sheet(s.spark, path, labels.schema)
 
 
 def theme_precision(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     s = stages(spark, root, settings)
-    return K.theme_precision(s.theme_label, s.theme_rule)
+    return s.materialize(K.theme_precision(_label_sheet(s), s.theme_rule), "theme_validation_quality")
 
 
 def missed_match_rate(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return K.missed_rate(stages(spark, root, settings).theme_label)
+    s = stages(spark, root, settings)
+    return s.materialize(K.missed_rate(_label_sheet(s)), "theme_missed_match_quality")
 
 
 def theme_dictionary(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -301,11 +330,22 @@ def publish_theme_tables(spark: SparkSession, root: str, settings: Settings = DE
 
 # -- topics -------------------------------------------------------------------------------
 def tfidf_weights(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return stages(spark, root, settings).tfidf("broad")
+    """TF-IDF weights of every document; the fitted vocabulary with df and idf is stored beside them."""
+    s = stages(spark, root, settings)
+    s.materialize(s.vocabulary("broad"), "tfidf_vocabulary_broad")
+    return s.tfidf("broad")
 
 
 def nmf_topic_model(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return stages(spark, root, settings).loadings("broad")
+    """Term loadings H; the dissatisfied documents' weights W and the loss per pass are stored beside them."""
+    s = stages(spark, root, settings)
+    model = s.model("broad")
+    loadings = s.materialize(s.loadings("broad"), "nmf_loadings_broad")
+    d = s.tfidf("broad").join(s.d_documents().select("document_id"), "document_id", "left_semi")
+    s.materialize(NMF.project(d, model), "nmf_document_weights_broad")
+    s.materialize(spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(model.losses)],
+                                        "pass int, loss double"), "nmf_loss_broad")
+    return loadings
 
 
 def project_topics(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:

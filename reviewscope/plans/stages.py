@@ -21,6 +21,7 @@ from reviewscope.operators import catalog as C
 from reviewscope.operators import priority as PR
 from reviewscope.operators import profile as P
 from reviewscope.operators import signals as M
+from reviewscope.sources.sinks import write_table
 from reviewscope.sources.tables import fresh_folder, read_table
 
 
@@ -70,7 +71,8 @@ class ReviewStages:
         return cache[key]
 
     # -- lineage cuts ------------------------------------------------------
-    def materialize(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def materialize(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                    cluster_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` under the stage folder and return the re-read table.
 
         Without a stage folder the plan is returned unchanged (lazy).
@@ -78,13 +80,10 @@ class ReviewStages:
         if self.stage_root is None:
             return df
         path = os.path.join(self.stage_root, name)
-        if name in self.__dict__.setdefault("_written", set()):
-            return self.spark.read.parquet(path).select(*df.columns)
-        self._written.add(name)
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        written = _WRITTEN.setdefault(self.stage_root, set())
+        if name not in written:
+            write_table(df, path, partition_by, cluster_by)
+            written.add(name)
         return self.spark.read.parquet(path).select(*df.columns)
 
     # -- catalogue ---------------------------------------------------------
@@ -106,7 +105,7 @@ class ReviewStages:
 
     @cached_property
     def price_distribution(self) -> DataFrame:
-        return P.price_distribution(self.filtered_products)
+        return self.materialize(P.price_distribution(self.filtered_products), "profile_price_distribution")
 
     # -- analysis base -----------------------------------------------------
     @cached_property
@@ -120,7 +119,7 @@ class ReviewStages:
     @cached_property
     def analysis_base(self) -> DataFrame:
         joined = B.enrich_reviews(self.reviews_base, self.products_base)
-        return self.materialize(joined, "review_product_analysis_base", ["review_month"])
+        return self.materialize(joined, "review_product_analysis_base")
 
     def scope(self, kind: str) -> DataFrame:
         return B.scope(self.analysis_base, kind)
@@ -221,6 +220,40 @@ class ReviewStages:
         return PR.trend_summary(self.monthly_eligibility, self.monthly_trends)
 
 
-def stages_for_run(spark: SparkSession, root: str, label: str, settings: Settings = DEFAULT) -> ReviewStages:
-    """Stages whose large intermediates are written to a fresh folder of the shared working folder."""
-    return ReviewStages(spark, root, settings, stage_root=fresh_folder(spark, label))
+# Stage folders already filled in this process, and the stage names written to each.
+_WRITTEN: dict[str, set[str]] = {}
+_SHARED: dict[tuple, str] = {}
+
+
+def _source_fingerprint(spark: SparkSession, root: str) -> tuple:
+    """Sizes and modification times of the source files, so changed inputs never reuse old stages."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for name in ("review_raw", "product_raw", "taxonomy_policy", "term_lexicon", "theme_rule", "theme_label"):
+        p = jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"{name}.parquet"))
+        if fs.exists(p):
+            summary = fs.getContentSummary(p)
+            out.append((name, int(summary.getLength()), int(fs.getFileStatus(p).getModificationTime())))
+    return tuple(out)
+
+
+def shared_stage_folder(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> str:
+    """One stage folder per (session, source tables, settings) for the life of the process.
+
+    Stage tables are pure functions of the sources and the settings, so every
+    query of one session reads the stages that an earlier query wrote instead
+    of computing them again.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root,
+           repr(settings), _source_fingerprint(spark, root))
+    if key not in _SHARED:
+        _SHARED[key] = fresh_folder(spark, "stages")
+    return _SHARED[key]
+
+
+def stages_for_run(spark: SparkSession, root: str, label: str = "stages",
+                   settings: Settings = DEFAULT) -> ReviewStages:
+    """Stages whose large intermediates are written to the session's shared stage folder."""
+    return ReviewStages(spark, root, settings, stage_root=shared_stage_folder(spark, root, settings))
