@@ -121,10 +121,86 @@ SELECT b.category_name, CAST(b.n AS BIGINT) AS original_product_count,
 FROM b LEFT JOIN a USING (category_name)
 """
 
+REVIEW_RETENTION_SQL = CATALOG_CTES + r"""
+, matched AS (
+    SELECT r.category_name, r.parent_asin, p.parent_asin IS NOT NULL AS kept
+    FROM core_reviews r LEFT JOIN filtered_products p USING (category_name, parent_asin)
+),
+before AS (
+    SELECT category_name, CAST(count(*) AS BIGINT) AS total_review_count,
+           CAST(count(*) FILTER (WHERE kept) AS BIGINT) AS matched_review_count,
+           CAST(count(*) FILTER (WHERE NOT kept) AS BIGINT) AS unmatched_review_count,
+           count(*) FILTER (WHERE kept) / count(*) AS retained_review_ratio,
+           CAST(count(DISTINCT parent_asin) AS BIGINT) AS products_before
+    FROM matched GROUP BY 1
+),
+after AS (
+    SELECT r.category_name, count(DISTINCT r.parent_asin) AS products_after,
+           count(*) FILTER (WHERE p.parent_asin IS NULL) AS orphans
+    FROM filtered_reviews r LEFT JOIN filtered_products p USING (category_name, parent_asin)
+    GROUP BY 1
+)
+SELECT b.*, CAST(coalesce(a.products_after, 0) AS BIGINT) AS products_after,
+       CAST(coalesce(a.orphans, 0) AS BIGINT) AS orphan_review_count
+FROM before b LEFT JOIN after a USING (category_name)
+"""
+
+TEXT_READINESS_SQL = CATALOG_CTES + r"""
+, t AS (
+    SELECT category_name, coalesce(review_text, '') AS t,
+           length(regexp_replace(coalesce(review_text, ''), '^[\t-\r\p{Z}\x{85}]+|[\t-\r\p{Z}\x{85}]+$', '', 'g')) AS l
+    FROM filtered_reviews
+)
+SELECT category_name, CAST(count(*) AS BIGINT) AS review_count,
+       CAST(count(*) FILTER (WHERE l > 0) AS BIGINT) AS non_blank_review_text_count,
+       CAST(count(*) FILTER (WHERE l >= 30) AS BIGINT) AS review_text_30_plus_count,
+       CAST(count(*) FILTER (WHERE l >= 50) AS BIGINT) AS review_text_50_plus_count,
+       CAST(count(*) FILTER (WHERE l >= 100) AS BIGINT) AS review_text_100_plus_count,
+       CAST(count(*) FILTER (WHERE regexp_matches(t, '[A-Za-z]{3}')) AS BIGINT) AS alphabetic_word_pattern_count,
+       CAST(count(*) FILTER (WHERE NOT regexp_matches(t, '[A-Za-z0-9]')) AS BIGINT) AS symbol_only_or_empty_count
+FROM t GROUP BY 1
+"""
+
+TEXT_QUALITY_SQL = CATALOG_CTES + r"""
+, t AS (
+    SELECT category_name, review_text,
+           length(regexp_replace(coalesce(review_text, ''), '^[\t-\r\p{Z}\x{85}]+|[\t-\r\p{Z}\x{85}]+$', '', 'g')) AS l
+    FROM filtered_reviews
+)
+SELECT category_name, CAST(count(*) AS BIGINT) AS review_count,
+       CAST(count(*) FILTER (WHERE l = 0) AS BIGINT) AS blank_review_text_count,
+       CAST(count(*) FILTER (WHERE l BETWEEN 1 AND 20) AS BIGINT) AS very_short_review_count,
+       CAST(count(*) FILTER (WHERE l BETWEEN 21 AND 50) AS BIGINT) AS short_review_count,
+       CAST(count(*) FILTER (WHERE l > 1000) AS BIGINT) AS long_review_count,
+       CAST(count(*) FILTER (WHERE NOT regexp_matches(coalesce(review_text, ''), '[A-Za-z]')) AS BIGINT)
+           AS no_alphabetic_character_count,
+       CAST(count(*) FILTER (WHERE contains(review_text, 'http://') OR contains(review_text, 'https://')
+                              OR contains(review_text, 'www.')) AS BIGINT) AS url_present_count,
+       avg(l) AS average_review_text_length,
+       CAST(max(l) AS BIGINT) AS max_review_text_length
+FROM t GROUP BY 1
+"""
+
+TAXONOMY_CENSUS_SQL = CATALOG_CTES + r"""
+, path AS (
+    SELECT DISTINCT category_name, parent_asin, u.element AS value
+    FROM core_products, unnest(categories) AS u(element)
+    WHERE length(regexp_replace(u.element, '^[\t-\r\p{Z}\x{85}]+|[\t-\r\p{Z}\x{85}]+$', '', 'g')) > 0
+)
+SELECT category_name, 'main_category' AS level, main_category AS value, CAST(count(*) AS BIGINT) AS product_count
+FROM core_products GROUP BY category_name, main_category
+UNION ALL
+SELECT category_name, 'path_element', value, CAST(count(*) AS BIGINT) FROM path GROUP BY category_name, value
+"""
+
 ORACLES = {
     "profile_rating_distribution": RATING_DISTRIBUTION_SQL,
     "profile_duplicate_signals": DUPLICATE_SIGNALS_SQL,
     "profile_join_quality": JOIN_QUALITY_SQL,
     "profile_price_distribution": PRICE_DISTRIBUTION_SQL,
     "product_retention": PRODUCT_RETENTION_SQL,
+    "review_retention": REVIEW_RETENTION_SQL,
+    "profile_text_readiness": TEXT_READINESS_SQL,
+    "profile_text_quality": TEXT_QUALITY_SQL,
+    "taxonomy_census": TAXONOMY_CENSUS_SQL,
 }

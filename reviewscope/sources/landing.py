@@ -138,7 +138,8 @@ def write_versioned(spark: SparkSession, df: DataFrame, root: str, name: str,
     version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     base = f"{root.rstrip('/')}/{name}"
     path = f"{base}/{version}"
-    w = df.write.mode("errorifexists")
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    w = out.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -1,4 +1,5 @@
-"""Queries whose result the reference SQL states, compared on the sf0.01 tables."""
+"""Queries whose result the reference SQL states, compared on the sf0.01 tables and on the odd tables
+(nulls, repeated rows and repeated keys)."""
 
 import math
 import os
@@ -31,12 +32,14 @@ def _rows(records, cols):
     return sorted((tuple(_norm(r[c]) for c in cols) for r in records), key=repr)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_query_matches_reference_sql(spark, sf001, name):
-    got = getattr(analysis, name)(spark, sf001)
+def test_query_matches_reference_sql(spark, data_dir, tables, name):
+    root = os.path.join(data_dir, tables)
+    got = getattr(analysis, name)(spark, root)
     cols = got.columns
     mine = _rows([r.asDict() for r in got.collect()], cols)
-    ref = _duck(sf001, ORACLES[name])
+    ref = _duck(root, ORACLES[name])
     theirs = _rows(ref.to_dict("records"), cols)
     assert mine, "empty result matches trivially"
     assert mine == theirs
