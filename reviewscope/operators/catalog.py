@@ -111,8 +111,8 @@ def product_winner_key() -> F.Column:
 def dedupe_products(products: DataFrame) -> DataFrame:
     """One product per (category_name, parent_asin); NULL ids are dropped.
 
-    A grouped min over the winner key is a hash aggregate with a map-side
-    partial step, so repeated lines collapse before the shuffle.
+    A grouped min over the winner key is a sort-based aggregate with a
+    map-side partial step, so repeated lines collapse before the shuffle.
     """
     keyed = products.where(F.col("parent_asin").isNotNull()).select(
         "category_name", "parent_asin",

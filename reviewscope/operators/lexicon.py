@@ -53,12 +53,15 @@ def load_lexicon(df: DataFrame) -> Lexicon:
         elif kind == "drop_token":
             drops.append(term)
         elif kind == "lemma":
-            lemmas[term] = repl
+            if repl is not None:  # a lemma row without a target lemmatises nothing
+                lemmas[term] = repl
         elif kind == "stop":
             stops.append(term)
         elif kind == "protected":
             protected.append(term)
         elif kind == "family":
+            if repl is None:  # a term without a family name belongs to no family
+                continue
             families.setdefault(repl, [])
             if term not in families[repl]:
                 families[repl].append(term)

@@ -33,9 +33,7 @@ def core_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def core_products(spark: SparkSession, root: str) -> DataFrame:
     """The core product table, one row per (category, product), clustered by category and product."""
-    s = stages(spark, root)
-    return s.materialize(s.core_products.select(*C.CORE_PRODUCT_COLUMNS), "core_products", None,
-                         ["category_name", "parent_asin"])
+    return stages(spark, root).core_products.select(*C.CORE_PRODUCT_COLUMNS)
 
 
 def taxonomy_census(spark: SparkSession, root: str) -> DataFrame:
@@ -43,13 +41,12 @@ def taxonomy_census(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filtered_category_products(spark: SparkSession, root: str) -> DataFrame:
-    s = stages(spark, root)
-    return s.materialize(s.filtered_products, "filtered_category_products")
+    return stages(spark, root).filtered_products
 
 
 def filtered_category_reviews(spark: SparkSession, root: str) -> DataFrame:
-    s = stages(spark, root)
-    return s.materialize(s.filtered_reviews, "filtered_category_reviews", ["review_month"])
+    """Reviews of kept products, written partitioned by month and clustered by category, product and variant."""
+    return stages(spark, root).filtered_reviews
 
 
 def product_retention(spark: SparkSession, root: str) -> DataFrame:

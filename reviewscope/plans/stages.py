@@ -91,17 +91,24 @@ class ReviewStages:
     def core_reviews(self) -> DataFrame:
         return C.standardize_reviews(self.review_raw)
 
+    # The catalogue and the filtered reviews feed every profile and the
+    # analysis base, so each is written once and read back by all of them
+    # instead of re-running the dedupe, the policy filter and the semi-join.
     @cached_property
     def core_products(self) -> DataFrame:
-        return C.core_products(self.product_raw)
+        return self.materialize(C.core_products(self.product_raw), "core_products", None,
+                                ["category_name", "parent_asin"])
 
     @cached_property
     def filtered_products(self) -> DataFrame:
-        return C.filter_catalog(self.core_products, self.taxonomy_policy)
+        return self.materialize(C.filter_catalog(self.core_products, self.taxonomy_policy),
+                                "filtered_category_products")
 
     @cached_property
     def filtered_reviews(self) -> DataFrame:
-        return C.restrict_reviews(self.core_reviews, self.filtered_products)
+        return self.materialize(C.restrict_reviews(self.core_reviews, self.filtered_products),
+                                "filtered_category_reviews", ["review_month"],
+                                ["category_name", "parent_asin", "asin"])
 
     @cached_property
     def price_distribution(self) -> DataFrame:

@@ -15,7 +15,7 @@ from reviewscope.operators import stats as ST
 from reviewscope.operators import text as T
 from reviewscope.operators import themes as K
 from reviewscope.operators import topics as TP
-from reviewscope.operators.lexicon import Lexicon, ThemeRule
+from reviewscope.operators.lexicon import Lexicon, ThemeRule, load_lexicon
 
 
 def test_price_is_first_number(spark):
@@ -177,6 +177,16 @@ def test_modeling_tokens_lemma_stop_protected(spark):
     assert r["modeling_text"] == "tv charger review_boundary fine" and r["token_count"] == 3
 
 
+def test_lexicon_rows_without_target_are_skipped(spark):
+    df = spark.createDataFrame(
+        [(1, "family", "wifi", None), (2, "family", "router", "connectivity"), (3, "lemma", "cables", None),
+         (4, "lemma", "chargers", "charger"), (5, "stop", "the", None)],
+        "seq int, kind string, term string, replacement string")
+    lex = load_lexicon(df)
+    assert lex.families == {"connectivity": ["router"]}
+    assert lex.lemmas == {"chargers": "charger"} and lex.stops == ["the"]
+
+
 RULE = ThemeRule("power", 1, 1, ["charger"], ["charger"], ["not charging"], ["bag"], False, 0.85)
 ANTENNA = ThemeRule("antenna", 2, 2, ["tv antenna"], ["tv antenna"], ["weak signal"], [], True, 0.75)
 
