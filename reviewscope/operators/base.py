@@ -46,8 +46,11 @@ PRODUCT_FLAGS = [
 ]
 
 
-def clean_reviews(reviews: DataFrame) -> DataFrame:
-    """Valid 1-5 ratings rounded half up; negative votes nulled and flagged; text cleaned and flagged."""
+def clean_reviews(reviews: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Valid 1-5 ratings rounded half up; negative votes nulled and flagged; text cleaned and flagged.
+
+    ``carry`` names extra input columns (such as a row identity) kept as they are.
+    """
     r = F.col("rating")
     valid = reviews.where(r.isNotNull() & (r >= 1) & (r <= 5))
     v = F.col("helpful_vote")
@@ -62,6 +65,7 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
         clean_text("review_title").alias("review_title_clean"),
         text.alias("review_text_clean"),
         "review_timestamp_ms", "review_date", "review_month",
+        *(carry or []),
     )
     return flag_text(out)
 
@@ -108,7 +112,57 @@ def flag_duplicates(reviews: DataFrame) -> DataFrame:
     ).select(*REVIEW_BASE_COLUMNS)
 
 
-def reviews_analysis_base(filtered_reviews: DataFrame) -> DataFrame:
+def duplicate_key() -> F.Column:
+    """SHA-256 of the duplicate key columns, each written as its length and text or as N for NULL.
+
+    The length prefix makes the encoding unambiguous and keeps NULL apart
+    from the empty string, so equal digests mean equal keys (NULL equal to
+    NULL) for any practical purpose.
+    """
+    parts = []
+    for c in DUPLICATE_KEYS:
+        v = F.col(c).cast("string")
+        parts.append(F.when(v.isNull(), F.lit("N")).otherwise(F.concat(F.length(v).cast("string"), F.lit(":"), v)))
+    return F.sha2(F.concat_ws("|", *parts), 256)
+
+
+def flag_duplicates_by_row_id(reviews: DataFrame, row_id: str) -> DataFrame:
+    """The same flags as :func:`flag_duplicates`, without putting a duplicate group in one task.
+
+    ``row_id`` is a unique, rerun-stable row identity (the stored file and row
+    position). A grouped count and a grouped minimum of (asin, votes,
+    verified, date, row id) are partial aggregates, so a group of copies
+    holding a third of all reviews collapses on every executor before the
+    shuffle; the per-group result is then joined back on the key digest, and
+    adaptive execution splits the hot key's rows over many tasks. The row id
+    makes the winner unique even among exact copies.
+    """
+    order = F.struct(
+        F.col("asin").isNotNull().alias("a0"), F.col("asin").alias("a1"),
+        F.col("helpful_vote_original").isNotNull().alias("v0"), F.col("helpful_vote_original").alias("v1"),
+        F.col("verified_purchase").isNotNull().alias("p0"), F.col("verified_purchase").alias("p1"),
+        F.col("review_date").isNotNull().alias("d0"), F.col("review_date").alias("d1"),
+        F.col(row_id).alias("id"),
+    )
+    keyed = reviews.withColumn("_dup_key", duplicate_key())
+    groups = keyed.groupBy("_dup_key").agg(
+        F.count(F.lit(1)).alias("duplicate_group_size"), F.min(order).getField("id").alias("_primary_id"))
+    return keyed.join(groups, "_dup_key").select(
+        *reviews.columns,
+        "duplicate_group_size",
+        (F.col("duplicate_group_size") > 1).alias("is_duplicate_candidate"),
+        (F.col(row_id) == F.col("_primary_id")).alias("is_primary_duplicate_record"),
+    ).select(*REVIEW_BASE_COLUMNS)
+
+
+def reviews_analysis_base(filtered_reviews: DataFrame, row_id: str | None = None) -> DataFrame:
+    """Cleaned, text-flagged and duplicate-flagged reviews.
+
+    With a row identity column the duplicate flags are computed by grouped
+    aggregates (safe for huge groups of copies); without one, by one window.
+    """
+    if row_id:
+        return flag_duplicates_by_row_id(clean_reviews(filtered_reviews, [row_id]), row_id)
     return flag_duplicates(clean_reviews(filtered_reviews))
 
 

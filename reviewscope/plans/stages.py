@@ -14,6 +14,7 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewscope.config import DEFAULT, Settings
 from reviewscope.operators import base as B
@@ -117,7 +118,15 @@ class ReviewStages:
     # -- analysis base -----------------------------------------------------
     @cached_property
     def reviews_base(self) -> DataFrame:
-        return B.reviews_analysis_base(self.filtered_reviews)
+        reviews = self.filtered_reviews
+        if self.stage_root is None:
+            return B.reviews_analysis_base(reviews)
+        # The stored file and row position identify each filtered review stably across reruns.
+        stored = self.spark.read.parquet(os.path.join(self.stage_root, "filtered_category_reviews"))
+        with_id = stored.select(*reviews.columns, F.struct(
+            F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+        ).alias("_row_id"))
+        return B.reviews_analysis_base(with_id, row_id="_row_id")
 
     @cached_property
     def products_base(self) -> DataFrame:
@@ -191,6 +200,8 @@ class ReviewStages:
         return M.polarization(self.general)
 
     # -- prioritisation ----------------------------------------------------
+    # Each strategy table is written once; the reports and the published
+    # copies read it back instead of re-aggregating the general scope.
     @cached_property
     def coverage(self) -> DataFrame:
         cov = PR.coverage_summary(self.readiness_summary, self.exclusion_summary, self.month_coverage,
@@ -199,7 +210,8 @@ class ReviewStages:
 
     @cached_property
     def feedback(self) -> DataFrame:
-        return PR.feedback_summary(self.general, self.polarization, self.coverage)
+        return self.materialize(PR.feedback_summary(self.general, self.polarization, self.coverage),
+                                "category_feedback_summary")
 
     @cached_property
     def issue_priority(self) -> DataFrame:
@@ -208,23 +220,26 @@ class ReviewStages:
 
     @cached_property
     def price_behavior(self) -> DataFrame:
-        return PR.price_behavior(self.price_band_summary, self.coverage)
+        return self.materialize(PR.price_behavior(self.price_band_summary, self.coverage), "category_price_behavior")
 
     @cached_property
     def trust(self) -> DataFrame:
-        return PR.trust_summary(self.verified_behavior, self.settings.trust)
+        return self.materialize(PR.trust_summary(self.verified_behavior, self.settings.trust), "category_review_trust")
 
     @cached_property
     def metadata(self) -> DataFrame:
-        return PR.metadata_summary(self.general, self.products_base, self.coverage)
+        return self.materialize(PR.metadata_summary(self.general, self.products_base, self.coverage),
+                                "category_metadata_readiness")
 
     @cached_property
     def content_gaps(self) -> DataFrame:
-        return PR.content_gap_priority(self.general, self.products_base, self.coverage, self.metadata)
+        return self.materialize(PR.content_gap_priority(self.general, self.products_base, self.coverage, self.metadata),
+                                "product_content_gap_priority")
 
     @cached_property
     def trends(self) -> DataFrame:
-        return PR.trend_summary(self.monthly_eligibility, self.monthly_trends)
+        return self.materialize(PR.trend_summary(self.monthly_eligibility, self.monthly_trends),
+                                "category_feedback_trends")
 
 
 # Stage folders already filled in this process, and the stage names written to each.

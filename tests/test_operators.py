@@ -1,6 +1,7 @@
 """Hand-built cases for the operators' edge rules and properties."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import Row
@@ -232,3 +233,21 @@ def test_assign_topics_example(spark):
                                       average_helpful_vote=0.0)])
     r = TP.assign_topics(w, docs).first()
     assert r["dominant_topic"] == 1 and r["topic_margin"] == pytest.approx(0.04) and r["is_core_topic_member"]
+
+
+def test_duplicate_flags_by_row_id_equal_window_flags(spark, data_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_dir, "odd", "review_raw.parquet"))
+    core = C.standardize_reviews(raw)
+    # Every odd review three times over, so groups of exact copies abound.
+    core.unionByName(core).unionByName(core).write.parquet(str(tmp_path / "reviews"))
+    stored = spark.read.parquet(str(tmp_path / "reviews"))
+    with_id = stored.select("*", F.struct(F.xxhash64("_metadata.file_path").alias("file"),
+                                          F.col("_metadata.row_index").alias("row")).alias("_row_id"))
+    by_id = B.reviews_analysis_base(with_id, row_id="_row_id")
+    by_window = B.reviews_analysis_base(stored)
+    assert by_id.count() == by_window.count()
+    assert by_id.exceptAll(by_window).count() == 0 and by_window.exceptAll(by_id).count() == 0
+    per_group = by_id.groupBy(*B.DUPLICATE_KEYS).agg(
+        F.count_if("is_primary_duplicate_record").alias("p"), F.count(F.lit(1)).alias("n"),
+        F.min("duplicate_group_size").alias("lo"), F.max("duplicate_group_size").alias("hi"))
+    assert per_group.where((F.col("p") != 1) | (F.col("n") != F.col("lo")) | (F.col("lo") != F.col("hi"))).count() == 0
