@@ -123,7 +123,8 @@ def duplicate_key() -> F.Column:
     for c in DUPLICATE_KEYS:
         v = F.col(c).cast("string")
         parts.append(F.when(v.isNull(), F.lit("N")).otherwise(F.concat(F.length(v).cast("string"), F.lit(":"), v)))
-    return F.sha2(F.concat_ws("|", *parts), 256)
+    # Declared non-null, so no inferred IS NOT NULL filter re-runs the text cleaning below the projection.
+    return F.coalesce(F.sha2(F.concat_ws("|", *parts), 256), F.lit(""))
 
 
 def flag_duplicates_by_row_id(reviews: DataFrame, row_id: str) -> DataFrame:
