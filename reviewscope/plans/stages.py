@@ -126,7 +126,8 @@ class ReviewStages:
         with_id = stored.select(*reviews.columns, F.struct(
             F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
         ).alias("_row_id"))
-        return B.reviews_analysis_base(with_id, row_id="_row_id")
+        return self.materialize(B.reviews_analysis_base(with_id, row_id="_row_id"), "reviews_analysis_base",
+                                ["review_month"])
 
     @cached_property
     def products_base(self) -> DataFrame:
@@ -135,7 +136,7 @@ class ReviewStages:
     @cached_property
     def analysis_base(self) -> DataFrame:
         joined = B.enrich_reviews(self.reviews_base, self.products_base)
-        return self.materialize(joined, "review_product_analysis_base")
+        return self.materialize(joined, "review_product_analysis_base", ["review_month"])
 
     def scope(self, kind: str) -> DataFrame:
         return B.scope(self.analysis_base, kind)
