@@ -193,6 +193,39 @@ UNION ALL
 SELECT category_name, 'path_element', value, CAST(count(*) AS BIGINT) FROM path GROUP BY category_name, value
 """
 
+# The general scope: cleaned 1-5 ratings, one primary row per duplicate group (lowest asin first).
+GENERAL_SCOPE_CTES = r"""
+, review_base AS (
+    SELECT category_name, asin, parent_asin, user_id, CAST(round(rating) AS INTEGER) AS rating,
+           CASE WHEN helpful_vote >= 0 THEN helpful_vote END AS helpful_vote_clean, helpful_vote,
+           verified_purchase, review_date, review_timestamp_ms,
+           NULLIF(regexp_replace(regexp_replace(review_title, '^[\t-\r\p{Z}\x{85}]+|[\t-\r\p{Z}\x{85}]+$', '', 'g'),
+                                 '[\t-\r\p{Z}\x{85}]+', ' ', 'g'), '') AS title_clean,
+           NULLIF(regexp_replace(regexp_replace(review_text, '^[\t-\r\p{Z}\x{85}]+|[\t-\r\p{Z}\x{85}]+$', '', 'g'),
+                                 '[\t-\r\p{Z}\x{85}]+', ' ', 'g'), '') AS text_clean
+    FROM filtered_reviews WHERE rating BETWEEN 1 AND 5
+),
+general_scope AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY category_name, parent_asin, user_id, rating, review_timestamp_ms, title_clean, text_clean
+            ORDER BY asin ASC NULLS FIRST, helpful_vote ASC NULLS FIRST, verified_purchase ASC NULLS FIRST,
+                     review_date ASC NULLS FIRST) AS rn
+        FROM review_base) WHERE rn = 1
+)
+"""
+
+POLARIZATION_SQL = CATALOG_CTES + GENERAL_SCOPE_CTES + r"""
+SELECT category_name, CAST(count(*) AS BIGINT) AS review_count,
+       count(*) FILTER (WHERE rating IN (1, 5)) / count(*) AS extreme_rating_ratio,
+       count(*) FILTER (WHERE rating = 5) / count(*) AS five_star_ratio,
+       count(*) FILTER (WHERE rating = 1) / count(*) AS one_star_ratio,
+       count(*) FILTER (WHERE rating IN (1, 2)) / count(*) AS low_rating_ratio,
+       count(*) FILTER (WHERE rating IN (4, 5)) / count(*) AS high_rating_ratio,
+       avg(coalesce(helpful_vote_clean, 0)) AS average_helpful_vote
+FROM general_scope GROUP BY category_name
+"""
+
 ORACLES = {
     "profile_rating_distribution": RATING_DISTRIBUTION_SQL,
     "profile_duplicate_signals": DUPLICATE_SIGNALS_SQL,
@@ -203,4 +236,5 @@ ORACLES = {
     "profile_text_readiness": TEXT_READINESS_SQL,
     "profile_text_quality": TEXT_QUALITY_SQL,
     "taxonomy_census": TAXONOMY_CENSUS_SQL,
+    "polarization_summary": POLARIZATION_SQL,
 }
