@@ -226,6 +226,15 @@ SELECT category_name, CAST(count(*) AS BIGINT) AS review_count,
 FROM general_scope GROUP BY category_name
 """
 
+VERIFIED_BEHAVIOR_SQL = CATALOG_CTES + GENERAL_SCOPE_CTES + r"""
+SELECT category_name, verified_purchase, rating, CAST(count(*) AS BIGINT) AS review_count,
+       avg(coalesce(helpful_vote_clean, 0)) AS average_helpful_vote,
+       count(*) FILTER (WHERE helpful_vote_clean > 0) / count(*) AS helpful_vote_presence_ratio,
+       avg(coalesce(length(text_clean), 0)) AS average_review_text_length,
+       count(*) FILTER (WHERE coalesce(length(text_clean), 0) >= 250) / count(*) AS long_review_ratio
+FROM general_scope GROUP BY category_name, verified_purchase, rating
+"""
+
 ORACLES = {
     "profile_rating_distribution": RATING_DISTRIBUTION_SQL,
     "profile_duplicate_signals": DUPLICATE_SIGNALS_SQL,
@@ -237,4 +246,5 @@ ORACLES = {
     "profile_text_quality": TEXT_QUALITY_SQL,
     "taxonomy_census": TAXONOMY_CENSUS_SQL,
     "polarization_summary": POLARIZATION_SQL,
+    "verified_rating_behavior": VERIFIED_BEHAVIOR_SQL,
 }
