@@ -198,7 +198,7 @@ GENERAL_SCOPE_CTES = r"""
 , review_base AS (
     SELECT category_name, asin, parent_asin, user_id, CAST(round(rating) AS INTEGER) AS rating,
            CASE WHEN helpful_vote >= 0 THEN helpful_vote END AS helpful_vote_clean, helpful_vote,
-           verified_purchase, review_date, review_timestamp_ms,
+           verified_purchase, review_date, review_month, review_timestamp_ms,
            NULLIF(regexp_replace(regexp_replace(review_title, '^[\t-\r\p{Z}\x{85}]+|[\t-\r\p{Z}\x{85}]+$', '', 'g'),
                                  '[\t-\r\p{Z}\x{85}]+', ' ', 'g'), '') AS title_clean,
            NULLIF(regexp_replace(regexp_replace(review_text, '^[\t-\r\p{Z}\x{85}]+|[\t-\r\p{Z}\x{85}]+$', '', 'g'),
@@ -235,6 +235,18 @@ SELECT category_name, verified_purchase, rating, CAST(count(*) AS BIGINT) AS rev
 FROM general_scope GROUP BY category_name, verified_purchase, rating
 """
 
+MONTHLY_SIGNALS_SQL = CATALOG_CTES + GENERAL_SCOPE_CTES + r"""
+SELECT category_name, review_month, CAST(count(*) AS BIGINT) AS review_count,
+       avg(rating) AS average_rating,
+       count(*) FILTER (WHERE rating IN (1, 2)) / count(*) AS low_rating_ratio,
+       count(*) FILTER (WHERE rating IN (4, 5)) / count(*) AS high_rating_ratio,
+       avg(coalesce(helpful_vote_clean, 0)) AS average_helpful_vote,
+       count(*) FILTER (WHERE helpful_vote_clean > 0) / count(*) AS helpful_vote_presence_ratio,
+       count(*) FILTER (WHERE coalesce(length(text_clean), 0) >= 250) / count(*) AS long_review_ratio,
+       count(*) FILTER (WHERE verified_purchase) / count(*) AS verified_purchase_ratio
+FROM general_scope GROUP BY category_name, review_month
+"""
+
 ORACLES = {
     "profile_rating_distribution": RATING_DISTRIBUTION_SQL,
     "profile_duplicate_signals": DUPLICATE_SIGNALS_SQL,
@@ -247,4 +259,5 @@ ORACLES = {
     "taxonomy_census": TAXONOMY_CENSUS_SQL,
     "polarization_summary": POLARIZATION_SQL,
     "verified_rating_behavior": VERIFIED_BEHAVIOR_SQL,
+    "monthly_category_signals": MONTHLY_SIGNALS_SQL,
 }

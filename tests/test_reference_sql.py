@@ -5,6 +5,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from reviewscope.plans import analysis
@@ -21,8 +22,10 @@ def _duck(root, sql):
 
 
 def _norm(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.date()
     if isinstance(v, float):
         return round(v, 9)
     return v
