@@ -247,6 +247,42 @@ SELECT category_name, review_month, CAST(count(*) AS BIGINT) AS review_count,
 FROM general_scope GROUP BY category_name, review_month
 """
 
+SCOPE_COUNTS_SQL = CATALOG_CTES + GENERAL_SCOPE_CTES + r"""
+, product_flags AS (
+    SELECT category_name, parent_asin,
+           length(regexp_replace(coalesce(product_title, ''), '^[\t-\r\p{Z}\x{85}]+|[\t-\r\p{Z}\x{85}]+$', '', 'g')) > 0
+               AS usable_title,
+           coalesce(price_amount > 0, false) AS usable_price,
+           features_json IS NOT NULL AND NOT regexp_full_match(features_json, '[ \t\n\x0B\f\r]*(null|\[[ \t\n\x0B\f\r]*\])[ \t\n\x0B\f\r]*')
+               AS usable_features,
+           description_json IS NOT NULL AND NOT regexp_full_match(description_json, '[ \t\n\x0B\f\r]*(null|\[[ \t\n\x0B\f\r]*\])[ \t\n\x0B\f\r]*')
+               AS usable_description,
+           details_json IS NOT NULL AND NOT regexp_full_match(details_json, '[ \t\n\x0B\f\r]*(null|\{[ \t\n\x0B\f\r]*\})[ \t\n\x0B\f\r]*')
+               AS usable_details
+    FROM filtered_products
+),
+scoped AS (
+    SELECT g.category_name,
+           g.text_clean IS NOT NULL AND length(g.text_clean) >= 30 AND regexp_matches(g.text_clean, '[A-Za-z]{3}')
+               AS text_ready,
+           p.usable_price, p.usable_title AND (p.usable_features OR p.usable_description OR p.usable_details) AS content_ready
+    FROM general_scope g LEFT JOIN product_flags p USING (category_name, parent_asin)
+),
+counts AS (
+    SELECT category_name, count(*) AS n_general, count(*) FILTER (WHERE text_ready) AS n_text,
+           count(*) FILTER (WHERE usable_price) AS n_price, count(*) FILTER (WHERE content_ready) AS n_content
+    FROM scoped GROUP BY 1
+),
+cats AS (
+    SELECT c.category_name, n.* EXCLUDE (category_name)
+    FROM (SELECT DISTINCT category_name FROM review_base) c LEFT JOIN counts n USING (category_name)
+)
+SELECT 'general' AS scope, category_name, CAST(coalesce(n_general, 0) AS BIGINT) AS review_count FROM cats
+UNION ALL SELECT 'text', category_name, CAST(coalesce(n_text, 0) AS BIGINT) FROM cats
+UNION ALL SELECT 'price', category_name, CAST(coalesce(n_price, 0) AS BIGINT) FROM cats
+UNION ALL SELECT 'content', category_name, CAST(coalesce(n_content, 0) AS BIGINT) FROM cats
+"""
+
 ORACLES = {
     "profile_rating_distribution": RATING_DISTRIBUTION_SQL,
     "profile_duplicate_signals": DUPLICATE_SIGNALS_SQL,
@@ -260,4 +296,5 @@ ORACLES = {
     "polarization_summary": POLARIZATION_SQL,
     "verified_rating_behavior": VERIFIED_BEHAVIOR_SQL,
     "monthly_category_signals": MONTHLY_SIGNALS_SQL,
+    "analysis_scopes": SCOPE_COUNTS_SQL,
 }
