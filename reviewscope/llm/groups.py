@@ -17,7 +17,8 @@ def pair_blocks(df: DataFrame, group: str, member: str, blocks: Column) -> DataF
     """Deal the members of each group out to ``blocks`` blocks and repeat rows so that any two members meet.
 
     Adds ``part``: rows that are equal in ``group`` and ``part`` come from at most two blocks. A group of one block
-    stays as it is; a group of n blocks makes n (n + 1) / 2 parts, each of bounded size.
+    stays as it is; a group of n blocks makes n (n + 1) / 2 parts, each of bounded size. ``block`` is the row's own
+    block, and ``alone`` is true in the part that holds this block only.
     """
     own = F.pmod(F.xxhash64(member), F.col("_blocks"))
     return (
@@ -25,7 +26,8 @@ def pair_blocks(df: DataFrame, group: str, member: str, blocks: Column) -> DataF
         .withColumn("_own", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
         .withColumn("part", F.least("_own", "_other") * F.col("_blocks") + F.greatest("_own", "_other"))
-        .drop("_blocks", "_own", "_other")
+        .withColumn("alone", F.col("_own") == F.col("_other"))
+        .withColumnRenamed("_own", "block").drop("_blocks", "_other")
     )
 
 

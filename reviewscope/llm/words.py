@@ -57,9 +57,13 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
 
 @dataclass
 class Words:
-    """Words of consecutive texts: byte spans, hashes, and ``first[i]:first[i + 1]`` as the words of text i."""
+    """Words of consecutive texts: byte spans, hashes, and ``first[i]:first[i + 1]`` as the words of text i.
+
+    ``values`` are the hash codes of the bytes, from which parts of words can be hashed too.
+    """
 
     data: np.ndarray
+    values: np.ndarray
     offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -83,8 +87,9 @@ class WordReader:
         cut[offsets] = True
         starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
         ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
-        hashes = span_hashes(self.codes[data], starts, ends)
-        return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
+        values = self.codes[data]
+        hashes = span_hashes(values, starts, ends)
+        return Words(data, values, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
 def text_pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
