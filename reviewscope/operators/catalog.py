@@ -31,9 +31,6 @@ ALLOWED_MAIN = "allowed_main_category"
 ALLOWED_ENTITY = "allowed_entity"
 EXCLUDED_MAIN = "excluded_main_category"
 
-# Largest policy table that is broadcast as per-category arrays.
-POLICY_BROADCAST_ROWS = 200_000
-
 
 def standardize_reviews(raw: DataFrame) -> DataFrame:
     """Typed core review rows with UTC time, date and month; nothing is dropped.
@@ -149,57 +146,28 @@ def filter_catalog(products: DataFrame, policy: DataFrame) -> DataFrame:
     trimmed main category is excluded; a NULL or blank one is never excluded.
     ``categories_json`` becomes the sorted distinct matched entities.
 
-    The policy is a small, fixed list. When it is below
-    ``POLICY_BROADCAST_ROWS`` rows it is broadcast as per-category arrays, so
-    the product table is filtered without a shuffle; a larger policy is joined
-    as a table instead.
+    The policy becomes one row of value lists per category and is joined to the
+    products; Spark chooses how, by its size.
     """
     path = F.from_json(F.col("categories_json"), "array<string>")
     trimmed_main = F.nullif(strip_ws(F.col("main_category")), F.lit(""))
-    if policy.count() <= POLICY_BROADCAST_ROWS:
-        arrays = F.broadcast(_policy_arrays(policy))
-        joined = products.join(arrays, "category_name", "left")
-        entities = F.array_sort(F.array_distinct(
-            F.array_intersect(F.coalesce(path, F.array().cast("array<string>")),
-                              F.coalesce(F.col("allowed_entity"), F.array().cast("array<string>")))
-        ))
-        main_ok = F.array_contains(F.col("allowed_main"), F.col("main_category"))
-        excluded = F.array_contains(F.col("excluded_main"), trimmed_main)
-        kept = joined.select(
-            *[c for c in products.columns if c != "categories_json"],
-            entities.alias("_entities"), main_ok.alias("_main_ok"), excluded.alias("_excluded"),
-        )
-    else:
-        kept = _filter_catalog_joined(products, policy, path, trimmed_main)
+    joined = products.join(_policy_arrays(policy), "category_name", "left")
+    entities = F.array_sort(F.array_distinct(
+        F.array_intersect(F.coalesce(path, F.array().cast("array<string>")),
+                          F.coalesce(F.col("allowed_entity"), F.array().cast("array<string>")))
+    ))
+    main_ok = F.array_contains(F.col("allowed_main"), F.col("main_category"))
+    excluded = F.array_contains(F.col("excluded_main"), trimmed_main)
+    kept = joined.select(
+        *[c for c in products.columns if c != "categories_json"],
+        entities.alias("_entities"), main_ok.alias("_main_ok"), excluded.alias("_excluded"),
+    )
     kept = kept.where(_keep_condition(F.col("_main_ok"), F.col("_entities"), F.col("_excluded")))
     return kept.select(
         *[F.to_json(F.col("_entities")).alias(c) if c == "categories_json" else F.col(c) for c in CORE_PRODUCT_COLUMNS]
     )
 
 
-def _filter_catalog_joined(products: DataFrame, policy: DataFrame, path, trimmed_main) -> DataFrame:
-    """The same filter, expressed as joins for a policy too large to broadcast."""
-    pol = policy.select("category_name", "list_name", "value").distinct()
-    keys = ["category_name", "parent_asin"]
-    elems = products.select(*keys, F.explode(path).alias("value"))
-    ent = (
-        elems.join(pol.where(F.col("list_name") == ALLOWED_ENTITY).drop("list_name"), ["category_name", "value"])
-        .groupBy(*keys).agg(F.array_sort(F.collect_set("value")).alias("_entities"))
-    )
-    main = pol.where(F.col("list_name") == ALLOWED_MAIN).select(
-        "category_name", F.col("value").alias("main_category"), F.lit(True).alias("_main_ok"))
-    excl = pol.where(F.col("list_name") == EXCLUDED_MAIN).select(
-        "category_name", F.col("value").alias("_trimmed_main"), F.lit(True).alias("_excluded"))
-    out = (
-        products.withColumn("_trimmed_main", trimmed_main)
-        .join(ent, keys, "left")
-        .join(main, ["category_name", "main_category"], "left")
-        .join(excl, ["category_name", "_trimmed_main"], "left")
-        .withColumn("_entities", F.coalesce(F.col("_entities"), F.array().cast("array<string>")))
-    )
-    return out.select(*[c for c in products.columns if c != "categories_json"], "_entities", "_main_ok", "_excluded")
-
-
 def restrict_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Reviews whose (category_name, parent_asin) is a kept product; repeats stay.
 

@@ -1,7 +1,7 @@
 """The term lexicon and theme rules as small, bounded configuration.
 
 Both tables are fixed-size policy tables (a few hundred rows). They are read
-once on the driver, after a size check, and compiled into literal Column
+once on the driver and compiled into literal Column
 expressions, so every rule runs JVM-side inside the text jobs.
 """
 
@@ -11,16 +11,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-# Largest configuration table that is compiled into expressions.
-MAX_CONFIG_ROWS = 100_000
-
-
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} holds more than {MAX_CONFIG_ROWS} rows; it is meant to be a small policy table")
-    return rows
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -41,7 +31,7 @@ class Lexicon:
 
 
 def load_lexicon(df: DataFrame) -> Lexicon:
-    rows = sorted(_collect_bounded(df.select("seq", "kind", "term", "replacement"), "term_lexicon"),
+    rows = sorted(df.select("seq", "kind", "term", "replacement").collect(),
                   key=lambda r: r["seq"])
     rewrites, drops, stops, protected = [], [], [], []
     lemmas: dict[str, str] = {}
@@ -82,7 +72,7 @@ class ThemeRule:
 
 
 def load_rules(df: DataFrame) -> list[ThemeRule]:
-    rows = _collect_bounded(df, "theme_rule")
+    rows = df.collect()
     rules = [
         ThemeRule(r["bucket_name"], int(r["display_order"]), int(r["match_rank"]), list(r["title_terms"] or []),
                   list(r["review_terms"] or []), list(r["failure_terms"] or []), list(r["exclude_terms"] or []),

@@ -182,7 +182,11 @@ def _hals_h(H: np.ndarray, A: np.ndarray, B: np.ndarray, sweeps: int) -> np.ndar
 
 def fit_nmf(weights: DataFrame, k: int = 15, seed: int = 42, max_iter: int = 400, tol: float = 1e-4,
             h_sweeps: int = 10) -> NMFModel:
-    """Fit H on the documents of ``weights`` (document_id, term, weight)."""
+    """Fit H on the documents of ``weights`` (document_id, term, weight).
+
+    Stops when the projected gradient of H, which is 0 at a stationary point,
+    has shrunk to ``tol`` of its first size, or after ``max_iter`` passes.
+    """
     terms = vocabulary(weights)
     V = len(terms)
     if V == 0:
@@ -194,14 +198,17 @@ def fit_nmf(weights: DataFrame, k: int = 15, seed: int = 42, max_iter: int = 400
         scale = np.sqrt(max(float(total or 0.0), 1e-12) / (max(n_docs, 1) * V) / k)
         H = rng.random((k, V)) * scale
         losses: list[float] = []
-        xx = 0.0
+        xx = first_gap = 0.0
         for _ in range(max_iter):
             A, B, xx = _pass(rows, H)
             loss = xx - 2.0 * float(np.sum(H * B)) + float(np.sum(A * (H @ H.T)))
             losses.append(loss)
-            H = _hals_h(H, A, B, h_sweeps)
-            if len(losses) > 1 and abs(losses[-2] - losses[-1]) <= tol * max(losses[0], 1e-12):
+            slope = A @ H - B
+            gap = float(np.linalg.norm(np.where(H > 0, slope, np.minimum(slope, 0.0))))
+            first_gap = first_gap or gap
+            if gap <= tol * first_gap:
                 break
+            H = _hals_h(H, A, B, h_sweeps)
         A, B, xx = _pass(rows, H)
         losses.append(xx - 2.0 * float(np.sum(H * B)) + float(np.sum(A * (H @ H.T))))
         return NMFModel(H, terms, losses, xx)

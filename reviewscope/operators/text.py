@@ -187,24 +187,18 @@ def normalize_corpus(docs: DataFrame, lex: Lexicon, fold_unicode: bool = True) -
 
 
 # -- repeats, clipping, tokens ------------------------------------------------------------
-def collapse_tokens(tokens: Column, max_run: int = 2) -> Column:
-    """Keep at most ``max_run`` consecutive equal tokens."""
-    return F.filter(tokens, lambda x, i: ~((i >= max_run) & F.forall(
-        F.slice(tokens, i - max_run + 1, max_run), lambda y: y == x)))
-
-
-def has_run(tokens: Column, length: int = 4) -> Column:
-    """True when some token repeats ``length`` or more times in a row."""
-    return F.exists(F.transform(tokens, lambda x, i: (i >= length - 1) & F.forall(
-        F.slice(tokens, i - length + 2, length - 1), lambda y: y == x)), lambda b: b)
-
-
 def collapse_repeats(docs: DataFrame, max_run: int = 2, text_col: str = "aggregated_text") -> DataFrame:
-    tok = split_tokens(F.col(text_col))
+    """Keep at most ``max_run`` consecutive equal tokens, and flag texts that held a run of four or more.
+
+    Each text is read once by a back-reference pattern, so the time grows with its length.
+    """
+    text = F.trim(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"\s+", " "))
+    token, again = r"(?<!\S)(\S++)", r"(?: \%d(?!\S))"
+    kept = f"({token}{again % 2}{{{max_run - 1}}}){again % 2}++"
     return docs.select(
         "document_id",
-        join_tokens(collapse_tokens(tok, max_run)).alias("collapsed_text"),
-        F.coalesce(has_run(tok, 4), F.lit(False)).alias("had_long_run"),
+        F.regexp_replace(text, kept, "$1").alias("collapsed_text"),
+        text.rlike(token + again % 1 + "{3}").alias("had_long_run"),
     )
 
 

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewscope.functions.exprs import PRICE_BANDS, PRIORITY_LEVELS, lift, md5_order_key
+from reviewscope.functions.exprs import PRICE_BANDS, PRIORITY_LEVELS, lift, md5_order_key, strip_ws
 from reviewscope.operators.lexicon import Lexicon, ThemeRule
 from reviewscope.operators.stats import with_scalars
 from reviewscope.operators.text import _str_array, join_tokens, split_reviews, split_tokens
@@ -205,7 +205,7 @@ def negative_sample(matches: DataFrame, doc_themes: DataFrame, n: int = 20, seed
 
 def _verdict(labels: DataFrame, sheet: str) -> DataFrame:
     """Label rows of one sheet, once per label_id, with a TRUE/FALSE verdict; others dropped."""
-    v = F.upper(F.trim(F.col("verdict")))
+    v = F.upper(strip_ws(F.col("verdict")))
     return (labels.where(F.col("sheet") == sheet).dropDuplicates(["label_id"])
             .withColumn("_v", F.when(v == "TRUE", True).when(v == "FALSE", False))
             .where(F.col("_v").isNotNull()))
@@ -219,12 +219,12 @@ def _label_counts(df: DataFrame, key: Column, group: str) -> DataFrame:
 
 
 def _trim_or_unspecified(c: Column) -> Column:
-    t = F.trim(c)
+    t = strip_ws(c)
     return F.when(t.isNull() | (t == ""), "unspecified").otherwise(t)
 
 
 def theme_precision(labels: DataFrame, rules_df: DataFrame) -> DataFrame:
-    v = _verdict(labels, "positive").withColumn("bucket_name", F.trim("bucket_name"))
+    v = _verdict(labels, "positive").withColumn("bucket_name", strip_ws("bucket_name"))
     agg = v.groupBy("bucket_name").agg(
         F.count(F.lit(1)).alias("reviewed_count"), F.count_if(F.col("_v")).alias("valid_count"))
     errs = _label_counts(v.where(~F.col("_v")), _trim_or_unspecified(F.col("error_type")), "bucket_name")

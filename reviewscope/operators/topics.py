@@ -196,7 +196,7 @@ def topic_exposure(assigned: DataFrame) -> DataFrame:
 
 
 def topic_tilt(exposure: DataFrame, towards: float = 1.08, away: float = 0.92) -> DataFrame:
-    """Premium-share lift and Priority-review-share lift per topic, with a tilt label."""
+    """Premium-share lift and Priority-review-share lift per topic, with a tilt label where the lift is known."""
     premium = exposure.where((F.col("dim") == "price_band") & F.col("value").isin("Premium", "Very premium")) \
         .groupBy("topic").agg(F.sum("share_d").alias("pd"), F.sum("share_s").alias("ps"))
     prio = exposure.where((F.col("dim") == "issue_priority_level") & (F.col("value") == "Priority review")) \
@@ -204,7 +204,8 @@ def topic_tilt(exposure: DataFrame, towards: float = 1.08, away: float = 0.92) -
     j = premium.join(prio, "topic", "full")
 
     def label(x: Column, what: str) -> Column:
-        return F.when(x >= towards, f"Towards {what}").when(x <= away, f"Away from {what}").otherwise("Balanced")
+        return F.when(x >= towards, f"Towards {what}").when(x <= away, f"Away from {what}") \
+            .when(x.isNotNull(), "Balanced")
 
     pl, ql = lift(F.col("pd"), F.col("ps")), lift(F.col("qd"), F.col("qs"))
     return j.select("topic", pl.alias("premium_lift"), label(pl, "premium").alias("premium_tilt"),

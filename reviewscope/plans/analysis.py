@@ -15,8 +15,7 @@ from reviewscope.operators import catalog as C
 from reviewscope.operators import profile as P
 from reviewscope.operators import reports as R
 from reviewscope.plans.stages import ReviewStages, stages_for_run
-from reviewscope.sources.sinks import publish
-from reviewscope.sources.tables import fresh_folder
+from reviewscope.sources.sinks import publish, published_root
 
 
 def stages(spark: SparkSession, root: str) -> ReviewStages:
@@ -304,11 +303,10 @@ def strategy_tables(s: ReviewStages) -> dict[str, DataFrame]:
     }
 
 
-def business_strategy_build(spark: SparkSession, root: str) -> DataFrame:
-    """Write the eight strategy tables and seven reports, each replaced whole, and report row counts."""
+def business_strategy_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace the eight strategy tables and seven reports in the folder ``target``, and report row counts."""
     s = stages(spark, root)
-    out = fresh_folder(spark, "strategy")
-    return row_counts(spark, publish(strategy_tables(s), out))
+    return row_counts(spark, publish(spark, strategy_tables(s), published_root(spark, target, "strategy")))
 
 
 def row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:

@@ -21,7 +21,7 @@ from reviewscope.operators.stats import with_scalars
 from reviewscope.plans.corpus import VIEWS, CorpusStages
 from reviewscope.plans.stages import shared_stage_folder
 from reviewscope.sources.sheets import export_sheet, read_sheet
-from reviewscope.sources.sinks import publish
+from reviewscope.sources.sinks import publish, published_root
 from reviewscope.sources.tables import fresh_folder
 
 
@@ -320,11 +320,11 @@ def theme_tables(s: CorpusStages) -> dict[str, DataFrame]:
     }
 
 
-def publish_theme_tables(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Tag themes end to end, replace the ten published tables whole, and report their row counts."""
+def publish_theme_tables(spark: SparkSession, root: str, settings: Settings = DEFAULT,
+                         target: str | None = None) -> DataFrame:
+    """Tag themes end to end, replace the ten tables in the folder ``target``, and report their row counts."""
     s = stages(spark, root, settings)
-    out = fresh_folder(spark, "published-themes")
-    paths = publish(theme_tables(s), out)
+    paths = publish(spark, theme_tables(s), published_root(spark, target, "themes"))
     return row_counts(spark, paths)
 
 

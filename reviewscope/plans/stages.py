@@ -76,7 +76,8 @@ class ReviewStages:
                     cluster_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` under the stage folder and return the re-read table.
 
-        Without a stage folder the plan is returned unchanged (lazy).
+        Without a stage folder the plan is returned unchanged (lazy). A table
+        without rows reads back with its columns.
         """
         if self.stage_root is None:
             return df
@@ -85,7 +86,7 @@ class ReviewStages:
         if name not in written:
             write_table(df, path, partition_by, cluster_by)
             written.add(name)
-        return self.spark.read.parquet(path).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     # -- catalogue ---------------------------------------------------------
     @cached_property
