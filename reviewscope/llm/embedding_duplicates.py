@@ -100,31 +100,33 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, s: GraphSettings, group
     """
     n = len(vectors)
     medoid = int((vectors @ vectors.sum(0)).argmax())
-    links = graph.astype(np.float32)
+    sources, targets = np.nonzero(graph)
+    starts = np.searchsorted(sources, np.arange(n + 1))
+    degrees = np.diff(starts)
     for first in range(0, n, group):
         queries = np.arange(first, min(first + group, n))
         at = np.full(len(queries), medoid)
-        best = vectors[queries] @ vectors[medoid]
-        moving = np.ones(len(queries), bool)
-        while moving.any():
-            for q in np.flatnonzero(moving):
-                around = np.flatnonzero(graph[at[q]])
-                found = vectors[around] @ vectors[queries[q]]
-                moving[q] = len(found) > 0 and found.max() > best[q]
-                if moving[q]:
-                    at[q], best[q] = around[found.argmax()], found.max()
-        seen, wave = np.zeros((len(queries), n), bool), np.zeros((len(queries), n), bool)
-        hits = np.zeros((len(queries), n), bool)
-        wave[np.arange(len(queries)), at] = wave[np.arange(len(queries)), queries] = True
-        while wave.any():
-            seen |= wave
-            q, x = np.nonzero((wave.astype(np.float32) @ links > 0) & ~seen | wave & ~hits)
-            seen[q, x] = True
+        for q, own in enumerate(vectors[queries]):
+            best, moving = own @ vectors[medoid], True
+            while moving:
+                around = targets[starts[at[q]]:starts[at[q] + 1]]
+                found = vectors[around] @ own
+                moving = len(found) > 0 and found.max() > best
+                if moving:
+                    at[q], best = around[found.argmax()], found.max()
+        seen, hits = np.zeros(len(queries) * n, bool), np.zeros((len(queries), n), bool)
+        rows = np.arange(len(queries)) * n
+        wave = np.unique(np.append(rows + at, rows + queries))
+        while len(wave):
+            seen[wave] = True
+            q, x = np.divmod(wave, n)
             cosine = np.einsum("ij,ij->i", vectors[queries[q]], vectors[x])
             hits[q, x] = cosine >= s.cosine
-            fresh = np.zeros_like(wave)
-            fresh[q, x] = cosine >= s.cosine - s.margin
-            wave = fresh & ~wave
+            q, x = q[cosine >= s.cosine - s.margin], x[cosine >= s.cosine - s.margin]
+            counts = degrees[x]
+            edges = np.repeat(starts[x] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            wave = np.repeat(q * n, counts) + targets[edges]
+            wave = np.unique(wave[~seen[wave]])
         hits[np.arange(len(queries)), queries] = False
         yield from ((int(i), np.flatnonzero(row)) for i, row in zip(queries, hits))
 
