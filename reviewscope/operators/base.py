@@ -4,6 +4,8 @@ its four scopes, and the governance counts over them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,9 @@ PRODUCT_BASE_COLUMNS = [
     "price_above_p95_flag", "has_usable_features", "has_usable_description", "has_usable_details",
 ]
 
+# Writes a table under a name and returns it read back.
+Store = Callable[[DataFrame, str], DataFrame]
+
 PRODUCT_FLAGS = [
     "has_usable_product_title", "has_usable_main_category", "has_usable_store", "has_usable_price",
     "has_usable_features", "has_usable_description", "has_usable_details",
@@ -127,16 +132,18 @@ def duplicate_key() -> F.Column:
     return F.coalesce(F.sha2(F.concat_ws("|", *parts), 256), F.lit(""))
 
 
-def flag_duplicates_by_row_id(reviews: DataFrame, row_id: str) -> DataFrame:
+def flag_duplicates_by_row_id(reviews: DataFrame, row_id: str, store: Store = lambda df, name: df) -> DataFrame:
     """The same flags as :func:`flag_duplicates`, without putting a duplicate group in one task.
 
     ``row_id`` is a unique, rerun-stable row identity (the stored file and row
     position). A grouped count and a grouped minimum of (asin, votes,
     verified, date, row id) are partial aggregates, so a group of copies
     holding a third of all reviews collapses on every executor before the
-    shuffle; the per-group result is then joined back on the key digest, and
-    adaptive execution splits the hot key's rows over many tasks. The row id
-    makes the winner unique even among exact copies.
+    shuffle. Only groups of two or more are joined back on the key digest.
+    ``store`` writes a table and reads it back: with the groups stored, the
+    join shuffles both sides itself, or broadcasts the groups, and adaptive
+    execution can split the hot key's rows over many tasks. The row id makes
+    the winner unique even among exact copies.
     """
     order = F.struct(
         F.col("asin").isNotNull().alias("a0"), F.col("asin").alias("a1"),
@@ -145,25 +152,26 @@ def flag_duplicates_by_row_id(reviews: DataFrame, row_id: str) -> DataFrame:
         F.col("review_date").isNotNull().alias("d0"), F.col("review_date").alias("d1"),
         F.col(row_id).alias("id"),
     )
-    keyed = reviews.withColumn("_dup_key", duplicate_key())
+    keyed = store(reviews.withColumn("_dup_key", duplicate_key()), "keyed_reviews")
     groups = keyed.groupBy("_dup_key").agg(
-        F.count(F.lit(1)).alias("duplicate_group_size"), F.min(order).getField("id").alias("_primary_id"))
-    return keyed.join(groups, "_dup_key").select(
+        F.count(F.lit(1)).alias("_size"), F.min(order).getField("id").alias("_primary_id")).where("_size > 1")
+    return keyed.join(store(groups, "duplicate_groups"), "_dup_key", "left").select(
         *reviews.columns,
-        "duplicate_group_size",
-        (F.col("duplicate_group_size") > 1).alias("is_duplicate_candidate"),
-        (F.col(row_id) == F.col("_primary_id")).alias("is_primary_duplicate_record"),
+        F.coalesce("_size", F.lit(1)).cast("bigint").alias("duplicate_group_size"),
+        F.col("_size").isNotNull().alias("is_duplicate_candidate"),
+        F.coalesce(F.col(row_id) == F.col("_primary_id"), F.lit(True)).alias("is_primary_duplicate_record"),
     ).select(*REVIEW_BASE_COLUMNS)
 
 
-def reviews_analysis_base(filtered_reviews: DataFrame, row_id: str | None = None) -> DataFrame:
+def reviews_analysis_base(filtered_reviews: DataFrame, row_id: str | None = None,
+                          store: Store = lambda df, name: df) -> DataFrame:
     """Cleaned, text-flagged and duplicate-flagged reviews.
 
     With a row identity column the duplicate flags are computed by grouped
     aggregates (safe for huge groups of copies); without one, by one window.
     """
     if row_id:
-        return flag_duplicates_by_row_id(clean_reviews(filtered_reviews, [row_id]), row_id)
+        return flag_duplicates_by_row_id(clean_reviews(filtered_reviews, [row_id]), row_id, store)
     return flag_duplicates(clean_reviews(filtered_reviews))
 
 

@@ -4,9 +4,9 @@ X is the TF-IDF long table packed into one sparse row per document and cached.
 The factorisation alternates two exact block steps:
 
 * W step (on the executors): with H broadcast, each task solves the
-  non-negative least-squares problem of its rows exactly (Lawson-Hanson on
-  the k x k Gram matrix) and emits only the partial sums W'W (k x k) and W'X
-  (k x V). Spark sums the partials; the driver never sees W or X.
+  non-negative least-squares problems of its rows in batches on the k x k
+  Gram matrix and emits only the partial sums W'W (k x k) and W'X (k x V) as
+  arrays. Spark sums the partials; the driver never sees W or X.
 * H step (on the driver): a few HALS sweeps on H from its previous value,
   using W'W and W'X. H is k x V, bounded by the vocabulary cap.
 
@@ -77,13 +77,38 @@ def _solve_rows(H: np.ndarray, flat_idx, flat_val, row_of, n_rows) -> np.ndarray
     if flat_idx.size:
         contrib = H[:, flat_idx].T * flat_val[:, None]
         np.add.at(XHt, row_of, contrib)
-    return np.vstack([nnls_gram(G, XHt[i]) for i in range(n_rows)]) if n_rows else np.zeros((0, k))
+    return solve_batch(G, XHt)
 
 
-STATS_SCHEMA = "kind int, r int, c int, v double"
+def solve_batch(G: np.ndarray, XHt: np.ndarray, tol: float = 1e-10, sweeps: int = 300) -> np.ndarray:
+    """Non-negative least squares for all rows at once: coordinate sweeps over the batch.
+
+    Rows that have not met the optimality conditions after ``sweeps`` are solved one by one by the exact method.
+    """
+    W = np.zeros_like(XHt)
+    used = [t for t in range(len(G)) if G[t, t] > 0]
+    open_rows = np.arange(len(W))
+    for sweep in range(sweeps):
+        own, target = W[open_rows], XHt[open_rows]
+        for t in used:
+            own[:, t] = np.maximum(0.0, own[:, t] + (target[:, t] - own @ G[:, t]) / G[t, t])
+        W[open_rows] = own
+        if sweep % 10 == 9:
+            slope = own @ G - target
+            gap = np.abs(np.where(own > 0, slope, np.minimum(slope, 0.0))).max(axis=1, initial=0.0)
+            open_rows = open_rows[gap > tol]
+            if not len(open_rows):
+                break
+    for i in open_rows:
+        W[i] = nnls_gram(G, XHt[i])
+    return W
+
+
+STATS_SCHEMA = "part int, v array<double>"
 
 
 def _stats_fn(h_bc, k: int):
+    """Partial sums of one task: a row of W'X per topic, then W'W and the squared norm of X."""
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         H = h_bc.value
         V = H.shape[1]
@@ -99,15 +124,18 @@ def _stats_fn(h_bc, k: int):
             for t in range(k):
                 B[t] += np.bincount(flat_idx, weights=W[row_of, t] * flat_val, minlength=V)
             xx += float(flat_val @ flat_val)
-        rr, cc = np.nonzero(B)
-        out = [pd.DataFrame({"kind": 0, "r": np.repeat(np.arange(k), k), "c": np.tile(np.arange(k), k),
-                             "v": A.ravel()}),
-               pd.DataFrame({"kind": 1, "r": rr, "c": cc, "v": B[rr, cc]}),
-               pd.DataFrame({"kind": [2], "r": [0], "c": [0], "v": [xx]})]
-        yield pd.concat(out, ignore_index=True).astype({"kind": "int32", "r": "int32", "c": "int32"})
+        yield pd.DataFrame({"part": np.arange(k + 2, dtype=np.int32), "v": [*B, A.ravel(), np.array([xx])]})
     return fn
 
 
+def _add_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    sums: dict[int, np.ndarray] = {}
+    for pdf in batches:
+        for part, v in zip(pdf["part"], pdf["v"]):
+            sums[part] = sums[part] + v if part in sums else np.array(v)
+    yield pd.DataFrame({"part": np.array(list(sums), dtype=np.int32), "v": list(sums.values())})
+
+
 @dataclass
 class NMFModel:
     """Fitted loadings H (k x V) over ``terms`` and the loss after every pass."""
@@ -153,21 +181,13 @@ def _pass(rows: DataFrame, H: np.ndarray) -> tuple[np.ndarray, np.ndarray, float
     k, V = H.shape
     h_bc = spark.sparkContext.broadcast(H)
     try:
-        stats = rows.mapInPandas(_stats_fn(h_bc, k), STATS_SCHEMA).groupBy("kind", "r", "c").agg(
-            F.sum("v").alias("v")).collect()
+        sums = rows.mapInPandas(_stats_fn(h_bc, k), STATS_SCHEMA).repartition("part").mapInPandas(_add_arrays, STATS_SCHEMA)
+        parts = {r["part"]: np.array(r["v"]) for r in sums.collect()}
     finally:
         h_bc.unpersist()
-    A = np.zeros((k, k))
-    B = np.zeros((k, V))
-    xx = 0.0
-    for s in stats:
-        if s["kind"] == 0:
-            A[s["r"], s["c"]] = s["v"]
-        elif s["kind"] == 1:
-            B[s["r"], s["c"]] = s["v"]
-        else:
-            xx = s["v"]
-    return A, B, xx
+    if not parts:
+        return np.zeros((k, k)), np.zeros((k, V)), 0.0
+    return parts[k].reshape(k, k), np.array([parts[t] for t in range(k)]), float(parts[k + 1][0])
 
 
 def _hals_h(H: np.ndarray, A: np.ndarray, B: np.ndarray, sweeps: int) -> np.ndarray:

@@ -212,10 +212,9 @@ def _support_columns() -> dict[str, F.Column]:
     return out
 
 
-def metadata_summary(general: DataFrame, products: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Usable metadata by review and by reviewed product, per category."""
-    flags = products.select("category_name", "parent_asin", *[c.alias(k) for k, c in _support_columns().items()])
-    reviewed = general.select("category_name", "parent_asin").join(flags, ["category_name", "parent_asin"], "left")
+def metadata_summary(general: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Usable metadata by review and by reviewed product, per category, from the product flags on the reviews."""
+    reviewed = general.select("category_name", "parent_asin", *[c.alias(k) for k, c in _support_columns().items()])
     names = list(_support_columns())
     by_review = reviewed.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("review_count"),
@@ -249,8 +248,7 @@ CONTENT_PEER_PERCENTS = {
 }
 
 
-def content_gap_priority(general: DataFrame, products: DataFrame, coverage: DataFrame,
-                         metadata: DataFrame) -> DataFrame:
+def content_gap_priority(general: DataFrame, coverage: DataFrame, metadata: DataFrame) -> DataFrame:
     """Content gap type, peer-relative content priority and evidence for every reviewed product."""
     r = F.col("rating")
     metrics = general.groupBy("category_name", "parent_asin").agg(
@@ -259,14 +257,12 @@ def content_gap_priority(general: DataFrame, products: DataFrame, coverage: Data
         share_where(r.isin(1, 2)).alias("low_rating_ratio"),
         share_where(F.col("helpful_vote_clean") > 0).alias("helpful_vote_presence_ratio"),
         ratio(count_where(F.col("is_text_analysis_ready")), F.count(F.lit(1))).alias("text_analysis_ready_ratio"),
+        F.bool_or("has_usable_product_title").alias("_title"),
+        F.bool_or(minimum_support()).alias("_min"), F.bool_or(rich_support()).alias("_rich"),
     )
-    flags = products.select("category_name", "parent_asin",
-                            F.col("has_usable_product_title").alias("_title"),
-                            minimum_support().alias("_min"), rich_support().alias("_rich"))
     cov = coverage.select("category_name", F.col("content_analysis_coverage_level").alias("_cov"))
     meta = metadata.select("category_name", F.col("rich_support_product_ratio").alias("_rich_ratio"))
-    j = metrics.join(flags, ["category_name", "parent_asin"], "left") \
-        .join(F.broadcast(cov), "category_name", "left").join(F.broadcast(meta), "category_name", "left")
+    j = metrics.join(F.broadcast(cov), "category_name", "left").join(F.broadcast(meta), "category_name", "left")
     covered = F.coalesce(F.col("_cov").isin("Strong", "Usable"), F.lit(False))
     peers = j.where(covered)
     cuts = peer_thresholds(peers, CONTENT_PEER_PERCENTS)

@@ -12,6 +12,25 @@ def report_overview(feedback: DataFrame) -> DataFrame:
     return feedback
 
 
+def executive_overview(feedback: DataFrame, priority: DataFrame) -> DataFrame:
+    """Dissatisfaction per category, and the share of it that products needing action hold."""
+    n, level = F.col("review_count"), F.col("issue_priority_level")
+    low = F.round(F.col("low_rating_ratio") * n).cast("bigint")
+    action = level.isin(*ACTION_LEVELS)
+    products = priority.groupBy("category_name").agg(
+        F.count(F.lit(1)).alias("assessed"), F.count_if(level == ACTION_LEVELS[0]).alias("highest"),
+        F.count_if(level == ACTION_LEVELS[1]).alias("review"),
+        F.sum(F.when(action, n)).alias("_reviews"), F.sum(F.when(action, low)).alias("_low"))
+    j = feedback.select("category_name", F.col("analysis_review_count").alias("review_count"), "average_rating",
+                        "low_rating_ratio").join(products, "category_name", "left")
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return j.select(
+        "category_name", "review_count", "average_rating", "low_rating_ratio", zero("assessed").alias("assessed_product_count"),
+        zero("highest").alias("highest_priority_count"), zero("review").alias("priority_review_count"),
+        (zero("_reviews") / n).alias("action_review_share"),
+        F.when(low > 0, zero("_low") / low).alias("action_low_rating_share"))
+
+
 def report_price(behavior: DataFrame) -> DataFrame:
     return behavior.where(F.col("price_interpretation_strength") != "Limited")
 

@@ -215,16 +215,20 @@ def build_documents(sample: DataFrame, scope: DataFrame, products: DataFrame, ca
 
 
 def cap_documents(documents: DataFrame, strata: DataFrame) -> DataFrame:
-    """Keep documents, in MD5 order of their id, while the reviews before them stay under the target."""
+    """Keep documents, in MD5 order of their id, while the reviews before them stay under the target.
+
+    Only ids and review counts are put in order; the texts are joined to the ids that stay.
+    """
     t = strata.select(*STRATUM, F.col("target_review_count_per_sentiment").alias("_target"))
-    j = documents.join(F.broadcast(t), STRATUM, "left").withColumn("_h", F.md5(F.col("document_id")))
+    j = documents.select("document_id", "sentiment_cohort", *STRATUM, "sampled_review_count") \
+        .join(F.broadcast(t), STRATUM, "left").withColumn("_h", F.md5(F.col("document_id")))
     w = Window.partitionBy("sentiment_cohort", *STRATUM).orderBy("_h", "document_id")
     before = F.coalesce(F.sum("sampled_review_count").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     j = j.withColumn("_before", before).withColumn("document_rank_in_stratum", F.row_number().over(w).cast("int"))
-    kept = j.where(F.col("_before") < F.col("_target"))
+    kept = j.where(F.col("_before") < F.col("_target")).select("document_id", "document_rank_in_stratum")
     role = F.when(F.col("sentiment_cohort") == "Dissatisfaction", ROLE_BY_COHORT["Dissatisfaction"]) \
         .when(F.col("sentiment_cohort") == "Satisfaction", ROLE_BY_COHORT["Satisfaction"])
-    return kept.select(
+    return documents.join(kept, "document_id").select(
         "document_id", role.alias("analysis_pool_role"),
         *[c for c in documents.columns if c != "document_id"],
         "document_rank_in_stratum", F.length("aggregated_text").cast("int").alias("aggregated_text_length"),

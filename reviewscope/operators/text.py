@@ -137,6 +137,16 @@ def _word(term: str) -> str:
     return r"(?<![a-z0-9_])" + re.escape(term) + r"(?![a-z0-9_])"
 
 
+def _rewrite(text: Column, pairs: list[tuple[str, str]]) -> Column:
+    """Replace whole words one pair after the other; a pattern only runs on texts that contain its term."""
+    if not pairs:
+        return text
+    rules = F.array(*[F.struct(F.lit(term).alias("term"), F.lit(_word(term)).alias("pattern"), F.lit(to).alias("to"))
+                      for term, to in pairs])
+    return F.aggregate(rules, text, lambda t, r: F.when(
+        F.contains(t, r["term"]), F.regexp_replace(t, r["pattern"], r["to"])).otherwise(t))
+
+
 @F.pandas_udf(StringType())
 def unescape_and_fold(texts: pd.Series) -> pd.Series:
     """Decode HTML entities and apply NFKC folding (an Arrow-batched per-row helper)."""
@@ -161,29 +171,24 @@ def normalize_text(text: Column, lex: Lexicon, fold_unicode: bool = True) -> Col
     t = F.lower(t)
     t = F.regexp_replace(t, r"(https?://|www\.)\S*", " ")
     t = F.regexp_replace(t, r"[\r\n\t\f\v]+", " ")
-    for kind, term, repl in lex.rewrites:
-        if kind != "phrase":
-            t = F.regexp_replace(t, _word(term), repl)
-    for term in lex.drop_tokens:
-        t = F.regexp_replace(t, _word(term), " ")
+    t = _rewrite(t, [(term, repl) for kind, term, repl in lex.rewrites if kind != "phrase"]
+                 + [(term, " ") for term in lex.drop_tokens])
     t = F.regexp_replace(t, r"[-/]", " ")
-    for kind, term, repl in lex.rewrites:
-        if kind == "phrase":
-            t = F.regexp_replace(t, _word(term), repl)
+    t = _rewrite(t, [(term, repl) for kind, term, repl in lex.rewrites if kind == "phrase"])
     t = F.regexp_replace(t, r"[^a-z0-9_\s]", " ")
     t = F.regexp_replace(t, r"\b[0-9a-f]{12,}\b", " ")
     t = F.regexp_replace(t, r"\b(?=[a-z_]*[0-9])(?=[0-9_]*[a-z])[a-z0-9_]{8,}\b", " ")
     t = F.regexp_replace(t, r"\b[0-9]+(st|nd|rd|th)\b", " ")
-    t = F.regexp_replace(t, r"\b[0-9]+ years? old\b", " ")
+    t = F.regexp_replace(t, r"\b[0-9]+ (years?|months?|weeks?|days?) old\b", " ")
     t = F.regexp_replace(t, r"\b[0-9]+\b", " ")
     t = F.regexp_replace(t, r"\b[a-z]\b", " ")
     return F.trim(F.regexp_replace(t, r"\s+", " "))
 
 
 def normalize_corpus(docs: DataFrame, lex: Lexicon, fold_unicode: bool = True) -> DataFrame:
-    """Cleaned document text; the review boundary token survives every step."""
-    return docs.select("document_id", normalize_text(F.col("aggregated_text"), lex, fold_unicode)
-                       .alias("normalized_text"))
+    """Cleaned document text without long repeats; the review boundary token survives every step."""
+    clean = docs.select("document_id", normalize_text(F.col("aggregated_text"), lex, fold_unicode).alias("_clean"))
+    return collapse_repeats(clean, text_col="_clean").select("document_id", F.col("collapsed_text").alias("normalized_text"))
 
 
 # -- repeats, clipping, tokens ------------------------------------------------------------
@@ -296,8 +301,9 @@ def cause_views(tokens: DataFrame, lex: Lexicon) -> DataFrame:
 
 
 def cause_view_stats(views: DataFrame) -> DataFrame:
+    """Documents of each view that are blank or thin, and their token counts; every view has a row."""
     n = F.col("token_count")
-    return views.groupBy("view").agg(
+    stats = views.groupBy("view").agg(
         F.count(F.lit(1)).alias("document_count"),
         F.count_if(n == 0).alias("blank_count"),
         F.count_if(n < 30).alias("under_30_count"),
@@ -305,6 +311,10 @@ def cause_view_stats(views: DataFrame) -> DataFrame:
         F.avg(n.cast("double")).alias("mean_token_count"),
         F.median(n).alias("median_token_count"),
     )
+    names = views.sparkSession.createDataFrame([(v,) for v in VIEW_DROPS], "view string")
+    counts = ("document_count", "blank_count", "under_30_count", "under_50_count")
+    return names.join(stats, "view", "left").select(
+        "view", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts], "mean_token_count", "median_token_count")
 
 
 def lexicon_coverage(views: DataFrame, lex: Lexicon) -> DataFrame:

@@ -195,21 +195,32 @@ def topic_exposure(assigned: DataFrame) -> DataFrame:
     return out.withColumn("lift", lift(F.col("share_d"), F.col("share_s")))
 
 
-def topic_tilt(exposure: DataFrame, towards: float = 1.08, away: float = 0.92) -> DataFrame:
-    """Premium-share lift and Priority-review-share lift per topic, with a tilt label where the lift is known."""
-    premium = exposure.where((F.col("dim") == "price_band") & F.col("value").isin("Premium", "Very premium")) \
-        .groupBy("topic").agg(F.sum("share_d").alias("pd"), F.sum("share_s").alias("ps"))
-    prio = exposure.where((F.col("dim") == "issue_priority_level") & (F.col("value") == "Priority review")) \
-        .select("topic", F.col("share_d").alias("qd"), F.col("share_s").alias("qs"))
-    j = premium.join(prio, "topic", "full")
+def topic_tilt(assigned: DataFrame, towards: float = 1.08, away: float = 0.92) -> DataFrame:
+    """How far each topic's dissatisfied documents lean to premium and priority-review products, against satisfied ones.
 
-    def label(x: Column, what: str) -> Column:
-        return F.when(x >= towards, f"Towards {what}").when(x <= away, f"Away from {what}") \
-            .when(x.isNotNull(), "Balanced")
+    A role without documents in the topic has no share, and then there is no lift and no tilt.
+    """
+    role = F.col("analysis_pool_role")
+
+    def share(who: str, what: Column) -> Column:
+        n = F.count_if(role == who)
+        return F.when(n > 0, F.count_if((role == who) & what) / n)
+
+    def label(x: str, more: str, less: str) -> Column:
+        return F.when(F.col(x) >= towards, more).when(F.col(x) <= away, less).when(F.col(x).isNotNull(), "Balanced")
 
-    pl, ql = lift(F.col("pd"), F.col("ps")), lift(F.col("qd"), F.col("qs"))
-    return j.select("topic", pl.alias("premium_lift"), label(pl, "premium").alias("premium_tilt"),
-                    ql.alias("priority_review_lift"), label(ql, "priority review").alias("priority_tilt"))
+    premium = F.col("price_band").isin("Premium", "Very premium")
+    priority = F.col("issue_priority_level") == "Priority review"
+    shares = assigned.groupBy(F.col("dominant_topic").alias("topic")).agg(
+        share(ROLE_D, premium).alias("premium_share_d"), share(ROLE_S, premium).alias("premium_share_s"),
+        share(ROLE_D, priority).alias("priority_share_d"), share(ROLE_S, priority).alias("priority_share_s"))
+    lifts = shares.withColumn("premium_lift", lift(F.col("premium_share_d"), F.col("premium_share_s"))) \
+        .withColumn("priority_lift", lift(F.col("priority_share_d"), F.col("priority_share_s")))
+    return lifts.select(
+        "topic", "premium_share_d", "premium_share_s", "premium_lift",
+        label("premium_lift", "Premium-tilted", "Non-premium-tilted").alias("premium_tilt"),
+        "priority_share_d", "priority_share_s", "priority_lift",
+        label("priority_lift", "Priority-product-tilted", "Monitor-product-tilted").alias("priority_tilt"))
 
 
 def topic_phrases(phrase_tf: DataFrame, phrases: DataFrame, assigned: DataFrame, k: int = 12,
@@ -260,13 +271,15 @@ def phrase_families(accepted: DataFrame, lex: Lexicon, dominant_share: float = 0
 SIGNAL_PROFILES = {"broad": (1.15, 1.08), "root_cause": (1.12, 1.05), "product_cause": (1.12, 1.05)}
 
 
-def topic_scorecard(lifts: DataFrame, breadth: DataFrame, confidence: DataFrame, tilt: DataFrame,
+def topic_scorecard(lifts: DataFrame, breadth: DataFrame, confidence: DataFrame, measures: list[DataFrame],
                     view: str = "broad") -> DataFrame:
-    """One row per topic joining lift, breadth, confidence and tilt, with their labels."""
+    """One row per topic joining lift, breadth, confidence and further ``measures`` by topic, with their labels."""
     strong, moderate = SIGNAL_PROFILES.get(view, SIGNAL_PROFILES["broad"])
     conf = confidence.where(F.col("analysis_pool_role") == ROLE_D).select(
         F.col("dominant_topic").alias("topic"), "mean_margin", "low_margin_ratio", "core_ratio")
-    j = lifts.join(breadth, "topic", "left").join(conf, "topic", "left").join(tilt, "topic", "left")
+    j = lifts.join(breadth, "topic", "left").join(conf, "topic", "left")
+    for measure in measures:
+        j = j.join(measure, "topic", "left")
     signal = F.when(F.col("doc_lift") >= strong, "Strong").when(F.col("doc_lift") >= moderate, "Moderate") \
         .otherwise("Weak")
     if view == "broad":

@@ -15,6 +15,7 @@ from reviewscope.operators import catalog as C
 from reviewscope.operators import profile as P
 from reviewscope.operators import reports as R
 from reviewscope.plans.stages import ReviewStages, stages_for_run
+from reviewscope.sources.landing import read_versioned
 from reviewscope.sources.sinks import publish, published_root
 
 
@@ -309,6 +310,19 @@ def business_strategy_build(spark: SparkSession, root: str, target: str | None =
     return row_counts(spark, publish(spark, strategy_tables(s), published_root(spark, target, "strategy")))
 
 
+def executive_overview(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the strategy tables to the folder ``target`` and build the overview page from them."""
+    place = published_root(spark, target, "strategy")
+    business_strategy_build(spark, root, place)
+    return overview_page(spark, place)
+
+
+def overview_page(spark: SparkSession, place: str) -> DataFrame:
+    """The executive page from the tables published in ``place``, in this or any later session."""
+    return R.executive_overview(read_versioned(spark, place, "category_feedback_summary"),
+                                read_versioned(spark, place, "product_issue_priority"))
+
+
 def row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Row counts of written Parquet tables, read back from their folders."""
     parts = [spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.lit(1).alias("_one"))

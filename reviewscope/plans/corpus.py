@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewscope.operators import issue_briefs as IB
 from reviewscope.operators import nmf as NMF
 from reviewscope.operators import sampling as S
 from reviewscope.operators import terms as V
@@ -117,6 +118,10 @@ class CorpusStages(ReviewStages):
     def doc_themes(self) -> DataFrame:
         return K.document_themes(self.matches, self.pairs)
 
+    @cached_property
+    def low_rated_themes(self) -> DataFrame:
+        return self.materialize(IB.low_rated_themes(self.review_tokens, self.rules), "low_rated_themes")
+
     # -- terms and topics --------------------------------------------------------------------
     def view_tf(self, view: str = "broad") -> DataFrame:
         return V.term_frequencies(self.view(view), 1, 2)
@@ -168,12 +173,53 @@ class CorpusStages(ReviewStages):
         return NMF.top_terms(self.loadings(view), 15)
 
     def assigned(self, view: str = "broad") -> DataFrame:
-        return self.memo(("assigned", view), lambda: TP.assign_topics(self.topic_weights(view), self.documents))
+        return self.memo(("assigned", view), lambda: self.materialize(
+            TP.assign_topics(self.topic_weights(view), self.documents), f"topic_assignments_{view}"))
+
+    def topic_phrases(self, view: str = "broad") -> tuple[DataFrame, DataFrame]:
+        return TP.topic_phrases(self.phrase_tf(view), self.phrases(view), self.assigned(view))
+
+    def phrase_families(self, view: str = "broad") -> DataFrame:
+        return self.memo(("families", view), lambda: self.materialize(
+            TP.phrase_families(self.topic_phrases(view)[0], self.lexicon), f"phrase_families_{view}"))
 
     def scorecard(self, view: str = "broad") -> DataFrame:
+        """All measures of the view's topics; a topic without separating phrases has no dominant family."""
         a = self.assigned(view)
-        lifts = TP.topic_cohort_lift(a)
-        breadth = TP.topic_breadth(a)
-        conf = TP.assignment_confidence(a)
-        tilt = TP.topic_tilt(TP.topic_exposure(a))
-        return TP.topic_scorecard(lifts, breadth, conf, tilt, view)
+        topic = F.col("dominant_topic").alias("topic")
+        measures = [
+            TP.topic_tilt(a),
+            TP.segment_eligibility(a).groupBy(topic).agg(F.max("eligible_cell_ratio").alias("eligible_cell_ratio")),
+            TP.soft_topic_share(self.topic_weights(view), self.documents),
+            TP.topic_overlap(self.top_terms(view)),
+            self.phrase_families(view).select("topic", "dominant_family").distinct(),
+            TP.clipping_bias(a, self.clipped).where(F.col("analysis_pool_role") == TP.ROLE_D)
+            .select(topic, "clipped_share", "role_clipped_share"),
+        ]
+        return TP.topic_scorecard(TP.topic_cohort_lift(a), TP.topic_breadth(a), TP.assignment_confidence(a), measures, view)
+
+
+class TopicStudyStages(CorpusStages):
+    """The topic study on ready-made segment documents: their text is cleaned before it is clipped and split.
+
+    Rewritten phrases such as ``stopped_working`` occur in cleaned text only.
+    """
+
+    def materialize(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                    cluster_by: list[str] | None = None) -> DataFrame:
+        return super().materialize(df, f"study_{name}", partition_by, cluster_by)
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        # Cleaning costs far more than moving the texts, so they are spread over all tasks first.
+        return self.source("segment_document").withColumn("document_id", F.col("document_id").cast("string")) \
+            .repartition("document_id")
+
+    @cached_property
+    def normalized(self) -> DataFrame:
+        return self.materialize(super().normalized, "normalized_documents")
+
+    @cached_property
+    def clipped(self) -> DataFrame:
+        clean = self.normalized.withColumnRenamed("normalized_text", "collapsed_text")
+        return self.materialize(T.clip_documents(clean, self.c.clip_keep, self.c.clip_above), "clipped_documents")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.config import DEFAULT, Settings
+from reviewscope.operators import issue_briefs as IB
 from reviewscope.operators import nmf as NMF
 from reviewscope.operators import terms as V
 from reviewscope.operators import text as T
@@ -18,7 +19,7 @@ from reviewscope.operators import themes as K
 from reviewscope.operators import topics as TP
 from reviewscope.plans.analysis import row_counts
 from reviewscope.operators.stats import with_scalars
-from reviewscope.plans.corpus import VIEWS, CorpusStages
+from reviewscope.plans.corpus import VIEWS, CorpusStages, TopicStudyStages
 from reviewscope.plans.stages import shared_stage_folder
 from reviewscope.sources.sheets import export_sheet, read_sheet
 from reviewscope.sources.sinks import publish, published_root
@@ -29,6 +30,10 @@ def stages(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Corp
     return CorpusStages(spark, root, settings, stage_root=shared_stage_folder(spark, root, settings))
 
 
+def study(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> TopicStudyStages:
+    return TopicStudyStages(spark, root, settings, stage_root=shared_stage_folder(spark, root, settings))
+
+
 # -- text foundation -----------------------------------------------------------------
 def review_text_tokens(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     return stages(spark, root, settings).review_tokens.select(
@@ -152,7 +157,8 @@ def modeling_tokens(spark: SparkSession, root: str, settings: Settings = DEFAULT
 
 
 def corpus_diagnostics(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    s = stages(spark, root, settings)
+    """Word counts of every segment document from the raw text through cleaning and clipping to its tokens."""
+    s = study(spark, root, settings)
     return T.corpus_diagnostics(s.documents, s.normalized, s.collapsed, s.clipped, s.tokens)
 
 
@@ -169,6 +175,11 @@ def cause_view_tokens(spark: SparkSession, root: str, settings: Settings = DEFAU
     return views
 
 
+def cause_view_stats(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """How many cleaned segment documents are blank or thin in each view of the topic study."""
+    return T.cause_view_stats(study(spark, root, settings).views)
+
+
 def lexicon_coverage(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     s = stages(spark, root, settings)
     return T.lexicon_coverage(s.views, s.lexicon)
@@ -247,7 +258,7 @@ def _label_sheet(s: CorpusStages) -> DataFrame:
     """The hand-filled labels, taken through their CSV sheet form and read back."""
     labels = s.theme_label.select("label_id", "sheet", "bucket_name", "cohort_role", "verdict", "error_type",
                                   "validation_note")
-    path = export_sheet(labels, fresh_folder(s.spark, "label-sheet"))
+    path = export_sheet(labels, fresh_folder(s.spark, "label-sheet"), one_file=False)
     return read_sheet(s.spark, path, labels.schema)
 
 
@@ -261,6 +272,19 @@ def missed_match_rate(spark: SparkSession, root: str, settings: Settings = DEFAU
     return s.materialize(K.missed_rate(_label_sheet(s)), "theme_missed_match_quality")
 
 
+def product_issue_brief(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The issue themes that each product's low-rated reviews raise, compared with the category."""
+    s = stages(spark, root, settings)
+    assessed = s.issue_priority.where(F.col("category_name") == settings.sampling.category)
+    return IB.product_issue_brief(s.low_rated_themes, s.theme_rule, assessed)
+
+
+def issue_theme_trends(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly share of each issue theme among the low-rated reviews, with its change over a year."""
+    s = stages(spark, root, settings)
+    return IB.issue_theme_trends(s.low_rated_themes, [r.bucket_name for r in s.rules])
+
+
 def theme_dictionary(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     return K.theme_dictionary(stages(spark, root, settings).theme_rule)
 
@@ -429,35 +453,43 @@ def topic_breadth(spark: SparkSession, root: str, settings: Settings = DEFAULT)
 
 
 def topic_exposure(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return TP.topic_exposure(stages(spark, root, settings).assigned("broad"))
+    """Price-band and priority shares per topic; the topics' tilt is stored beside them."""
+    s = stages(spark, root, settings)
+    s.materialize(TP.topic_tilt(s.assigned("broad")), "topic_tilt_broad")
+    return TP.topic_exposure(s.assigned("broad"))
 
 
-def _phrases(s: CorpusStages, view: str = "broad"):
-    return TP.topic_phrases(s.phrase_tf(view), s.phrases(view), s.assigned(view))
+def topic_tilt(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Premium and priority-review tilt of every topic in the three views of the topic study."""
+    s = study(spark, root, settings)
+    parts = [TP.topic_tilt(s.assigned(v)).select(F.lit(v).alias("view"), "*") for v in VIEWS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def topic_phrases(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _phrases(stages(spark, root, settings))[1]
+    return stages(spark, root, settings).topic_phrases()[1]
 
 
 def phrase_families(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    s = stages(spark, root, settings)
-    return TP.phrase_families(_phrases(s)[0], s.lexicon)
+    return stages(spark, root, settings).phrase_families()
 
 
-def topic_scorecard(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    s = stages(spark, root, settings)
+def _scorecards(s: CorpusStages) -> DataFrame:
     out = s.scorecard(VIEWS[0])
     for v in VIEWS[1:]:
-        out = out.unionByName(s.scorecard(v), allowMissingColumns=True)
+        out = out.unionByName(s.scorecard(v))
     return out
 
 
+def topic_scorecard(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _scorecards(stages(spark, root, settings))
+
+
 def driver_evaluation(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    s = stages(spark, root, settings)
+    """Root causes against remedies per topic of the study, where cleaned text holds multi-word family terms."""
+    s = study(spark, root, settings)
     a = s.assigned("broad")
-    fams = TP.phrase_families(_phrases(s)[0], s.lexicon)
-    return TP.evaluate_drivers(fams, s.scorecard("broad"), TP.segment_eligibility(a),
+    return TP.evaluate_drivers(s.phrase_families(), s.scorecard("broad"), TP.segment_eligibility(a),
                                TP.soft_topic_share(s.topic_weights("broad"), s.documents))
 
 
@@ -468,5 +500,5 @@ def compare_views(spark: SparkSession, root: str, settings: Settings = DEFAULT)
 
 
 def topic_analysis(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    """The topic study end to end for the three views: one scorecard row per (view, topic)."""
-    return topic_scorecard(spark, root, settings)
+    """The topic study end to end on cleaned segment documents: one scorecard row per (view, topic)."""
+    return _scorecards(study(spark, root, settings))

@@ -23,7 +23,7 @@ from reviewscope.operators import priority as PR
 from reviewscope.operators import profile as P
 from reviewscope.operators import signals as M
 from reviewscope.sources.sinks import write_table
-from reviewscope.sources.tables import fresh_folder, read_table
+from reviewscope.sources.tables import SOURCE_TABLES, fresh_folder, read_table
 
 
 class ReviewStages:
@@ -127,8 +127,8 @@ class ReviewStages:
         with_id = stored.select(*reviews.columns, F.struct(
             F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
         ).alias("_row_id"))
-        return self.materialize(B.reviews_analysis_base(with_id, row_id="_row_id"), "reviews_analysis_base",
-                                ["review_month"])
+        return self.materialize(B.reviews_analysis_base(with_id, row_id="_row_id", store=self.materialize),
+                                "reviews_analysis_base", ["review_month"])
 
     @cached_property
     def products_base(self) -> DataFrame:
@@ -230,12 +230,12 @@ class ReviewStages:
 
     @cached_property
     def metadata(self) -> DataFrame:
-        return self.materialize(PR.metadata_summary(self.general, self.products_base, self.coverage),
+        return self.materialize(PR.metadata_summary(self.general, self.coverage),
                                 "category_metadata_readiness")
 
     @cached_property
     def content_gaps(self) -> DataFrame:
-        return self.materialize(PR.content_gap_priority(self.general, self.products_base, self.coverage, self.metadata),
+        return self.materialize(PR.content_gap_priority(self.general, self.coverage, self.metadata),
                                 "product_content_gap_priority")
 
     @cached_property
@@ -255,7 +255,7 @@ def _source_fingerprint(spark: SparkSession, root: str) -> tuple:
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = []
-    for name in ("review_raw", "product_raw", "taxonomy_policy", "term_lexicon", "theme_rule", "theme_label"):
+    for name in SOURCE_TABLES:
         p = jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"{name}.parquet"))
         if fs.exists(p):
             summary = fs.getContentSummary(p)

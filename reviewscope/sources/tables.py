@@ -15,6 +15,7 @@ SOURCE_TABLES = (
     "theme_rule",
     "term_lexicon",
     "theme_label",
+    "segment_document",
 )
 
 

@@ -74,7 +74,12 @@ def test_verdicts_are_trimmed_of_white_space(spark, verdict, counted):
 
 
 def test_unknown_lift_has_no_tilt(spark):
-    rows = [(1, "issue_priority_level", "Priority review", 0.5, 0.5)]
-    row = TP.topic_tilt(spark.createDataFrame(
-        rows, "topic int, dim string, value string, share_d double, share_s double")).first()
-    assert row["premium_tilt"] is None and row["priority_tilt"] == "Balanced"
+    d, s = TP.ROLE_D, TP.ROLE_S
+    rows = [(1, d, "Premium", "Monitor"), (1, d, "Budget", "Priority review"), (1, s, "Budget", "Priority review"),
+            (1, s, "Budget", "Monitor"), (2, d, "Very premium", "Monitor")]
+    one, two = TP.topic_tilt(spark.createDataFrame(
+        rows, "dominant_topic int, analysis_pool_role string, price_band string, issue_priority_level string")) \
+        .orderBy("topic").collect()
+    assert (one["premium_share_d"], one["premium_share_s"]) == (0.5, 0.0)
+    assert (one["premium_tilt"], one["priority_tilt"]) == ("Premium-tilted", "Balanced")
+    assert (two["premium_share_d"], two["premium_share_s"], two["premium_lift"], two["premium_tilt"]) == (1.0, None, None, None)
