@@ -10,8 +10,10 @@ The factorisation alternates two exact block steps:
 * H step (on the driver): a few HALS sweeps on H from its previous value,
   using W'W and W'X. H is k x V, bounded by the vocabulary cap.
 
-Both steps never increase the loss, so the loss recorded per pass falls
-monotonically. Each pass is one Spark job over the cached rows. Projection of
+Both steps never increase the loss. H then moves a little further in the
+direction of its last step, which about halves the number of passes; a move
+that raises the loss is taken back, so the recorded loss falls monotonically.
+Each pass is one Spark job over the cached rows. Projection of
 new documents onto a fixed H uses the same exact row solver.
 """
 
@@ -75,8 +77,9 @@ def _solve_rows(H: np.ndarray, flat_idx, flat_val, row_of, n_rows) -> np.ndarray
     G = H @ H.T
     XHt = np.zeros((n_rows, k))
     if flat_idx.size:
-        contrib = H[:, flat_idx].T * flat_val[:, None]
-        np.add.at(XHt, row_of, contrib)
+        filled, starts = np.unique(row_of, return_index=True)
+        for t in range(k):
+            XHt[filled, t] = np.add.reduceat(H[t, flat_idx] * flat_val, starts)
     return solve_batch(G, XHt)
 
 
@@ -217,20 +220,26 @@ def fit_nmf(weights: DataFrame, k: int = 15, seed: int = 42, max_iter: int = 400
         rng = np.random.default_rng(seed)
         scale = np.sqrt(max(float(total or 0.0), 1e-12) / (max(n_docs, 1) * V) / k)
         H = rng.random((k, V)) * scale
+        plain, reach = H, 0.5
         losses: list[float] = []
         xx = first_gap = 0.0
         for _ in range(max_iter):
             A, B, xx = _pass(rows, H)
             loss = xx - 2.0 * float(np.sum(H * B)) + float(np.sum(A * (H @ H.T)))
+            if losses and loss > losses[-1] and H is not plain:
+                H, reach = plain, reach / 2  # The longer step overshot: take the plain one.
+                continue
             losses.append(loss)
+            fitted = H
             slope = A @ H - B
             gap = float(np.linalg.norm(np.where(H > 0, slope, np.minimum(slope, 0.0))))
             first_gap = first_gap or gap
             if gap <= tol * first_gap:
                 break
-            H = _hals_h(H, A, B, h_sweeps)
-        A, B, xx = _pass(rows, H)
-        losses.append(xx - 2.0 * float(np.sum(H * B)) + float(np.sum(A * (H @ H.T))))
+            before, plain = plain, _hals_h(H, A, B, h_sweeps)
+            H = plain if len(losses) == 1 else np.maximum(0.0, plain + reach * (plain - before))
+            reach = min(reach * 1.1, 0.9)
+        H = fitted
         return NMFModel(H, terms, losses, xx)
     finally:
         rows.unpersist()

@@ -131,9 +131,13 @@ class CorpusStages(ReviewStages):
         return V.term_frequencies(self.view(view), lo, hi)
 
     def phrases(self, view: str = "broad") -> DataFrame:
-        n_docs = self.view(view).count()
-        return V.ngram_counts(self.phrase_tf(view), n_docs, self.c.phrase_min_df, self.c.phrase_max_df_ratio,
-                              self.c.phrase_max_features)
+        def count() -> DataFrame:
+            n_docs = self.view(view).count()
+            return self.materialize(V.ngram_counts(self.phrase_tf(view), n_docs, self.c.phrase_min_df,
+                                                   self.c.phrase_max_df_ratio, self.c.phrase_max_features),
+                                    f"phrases_{view}")
+
+        return self.memo(("phrases", view), count)
 
     def d_documents(self) -> DataFrame:
         return self.documents.where(F.col("analysis_pool_role") == S.ROLE_BY_COHORT["Dissatisfaction"])
@@ -163,11 +167,12 @@ class CorpusStages(ReviewStages):
         return self.memo(("model", view, k), fit)
 
     def topic_weights(self, view: str = "broad") -> DataFrame:
-        return self.memo(("weights", view), lambda: self.materialize(
-            NMF.project(self.tfidf(view), self.model(view)), f"topic_weights_{view}"))
+        return self.memo(("weights", view), lambda: self.stored(
+            f"topic_weights_{view}", lambda: NMF.project(self.tfidf(view), self.model(view))))
 
     def loadings(self, view: str = "broad") -> DataFrame:
-        return self.memo(("loadings", view), lambda: self.model(view).loadings(self.spark))
+        return self.memo(("loadings", view), lambda: self.stored(
+            f"loadings_{view}", lambda: self.model(view).loadings(self.spark)))
 
     def top_terms(self, view: str = "broad") -> DataFrame:
         return NMF.top_terms(self.loadings(view), 15)
@@ -205,15 +210,15 @@ class TopicStudyStages(CorpusStages):
     Rewritten phrases such as ``stopped_working`` occur in cleaned text only.
     """
 
-    def materialize(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                    cluster_by: list[str] | None = None) -> DataFrame:
-        return super().materialize(df, f"study_{name}", partition_by, cluster_by)
+    table_prefix = "study_"
 
     @cached_property
     def documents(self) -> DataFrame:
-        # Cleaning costs far more than moving the texts, so they are spread over all tasks first.
+        # Cleaning costs far more than moving the texts, so they are spread over all tasks first. A stated number
+        # keeps adaptive execution from merging partitions that are small in bytes but long in work.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return self.source("segment_document").withColumn("document_id", F.col("document_id").cast("string")) \
-            .repartition("document_id")
+            .repartition(tasks, "document_id")
 
     @cached_property
     def normalized(self) -> DataFrame:

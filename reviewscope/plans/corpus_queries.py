@@ -364,7 +364,7 @@ def nmf_topic_model(spark: SparkSession, root: str, settings: Settings = DEFAULT
     """Term loadings H; the dissatisfied documents' weights W and the loss per pass are stored beside them."""
     s = stages(spark, root, settings)
     model = s.model("broad")
-    loadings = s.materialize(s.loadings("broad"), "nmf_loadings_broad")
+    loadings = s.loadings("broad")
     d = s.tfidf("broad").join(s.d_documents().select("document_id"), "document_id", "left_semi")
     s.materialize(NMF.project(d, model), "nmf_document_weights_broad")
     s.materialize(spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(model.losses)],

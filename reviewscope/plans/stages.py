@@ -29,6 +29,8 @@ from reviewscope.sources.tables import SOURCE_TABLES, fresh_folder, read_table
 class ReviewStages:
     """Lazily built analysis stages over the source tables in ``root``."""
 
+    table_prefix = ""  # Set where two stage graphs share a folder.
+
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT,
                  stage_root: str | None = None):
         self.spark = spark
@@ -81,6 +83,7 @@ class ReviewStages:
         """
         if self.stage_root is None:
             return df
+        name = self.table_prefix + name
         path = os.path.join(self.stage_root, name)
         written = _WRITTEN.setdefault(self.stage_root, set())
         if name not in written:
@@ -88,6 +91,13 @@ class ReviewStages:
             written.add(name)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
+    def stored(self, name: str, build) -> DataFrame:
+        """The stage ``name``, built only if no job of this session wrote it (for stages that fit a model)."""
+        full_name = self.table_prefix + name
+        if full_name in _WRITTEN.get(self.stage_root, ()):
+            return self.spark.read.parquet(os.path.join(self.stage_root, full_name))
+        return self.materialize(build(), name)
+
     # -- catalogue ---------------------------------------------------------
     @cached_property
     def core_reviews(self) -> DataFrame:
