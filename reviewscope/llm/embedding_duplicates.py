@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings through a robust-pruned neighbour graph, built and searched in overlapping shards."""
+"""Near-duplicate embeddings: exact comparison inside overlapping shards around pivot vectors."""
 
 from __future__ import annotations
 
@@ -20,20 +20,13 @@ from reviewscope.llm.storage import Workspace
 class GraphSettings:
     """``pivots`` bounds the vectors that shards are laid around; every vector is in the ``overlap`` nearest shards.
 
-    Each node chooses up to ``degree`` neighbours from its ``near`` nearest and ``far`` other vectors; ``alpha`` says
-    how much longer an edge may be than the way round. A search spreads over vectors within ``margin`` of the least
-    cosine.
+    A shard of more than ``shard`` vectors is dealt out in blocks.
     """
 
     cosine: float = 0.98
     pivots: int = 4096
     overlap: int = 3
     shard: int = 1500
-    near: int = 64
-    far: int = 16
-    degree: int = 24
-    alpha: float = 1.2
-    margin: float = 0.05
 
 
 def _unit_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,106 +59,36 @@ def _shard_rows(batches: Iterable[pa.RecordBatch], pivots: dict[tuple, tuple[np.
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shards, pa.list_(pa.int64()))], [*names, "shards"])
 
 
-def robust_graph(vectors: np.ndarray, s: GraphSettings) -> list[np.ndarray]:
-    """Neighbours of each vector: the nearest first, leaving out those that a chosen neighbour already leads to."""
-    n = len(vectors)
-    cosines = (vectors @ vectors.T).astype(np.float32)
-    np.fill_diagonal(cosines, -2)
-    near = min(s.near, n - 1)
-    pool = np.argpartition(-cosines, near - 1, axis=1)[:, :near] if near else np.zeros((n, 0), int)
-    other = np.random.default_rng(n).integers(0, n, (n, s.far))
-    pool = np.concatenate([pool, np.where(other == np.arange(n)[:, None], (other + 1) % n, other)], axis=1)
-    rows = np.arange(n)[:, None]
-    distance = np.sqrt(np.maximum(2 - 2 * cosines[rows, pool], 0))
-    left, chosen = np.where(pool == rows, np.inf, distance), [[] for _ in range(n)]
-    for _ in range(s.degree):
-        best = left.argmin(axis=1)
-        live = np.isfinite(left[np.arange(n), best])
-        if not live.any():
-            break
-        picked = pool[np.arange(n), best]
-        for i in np.flatnonzero(live):
-            chosen[i].append(picked[i])
-        way = np.sqrt(np.maximum(2 - 2 * cosines[picked[:, None], pool], 0))
-        left[(s.alpha * way <= distance) | (pool == picked[:, None])] = np.inf
-    return [np.array(x, np.int64) for x in chosen]
-
-
-def range_search(vectors: np.ndarray, graph: np.ndarray, s: GraphSettings, group: int = 64) \
-        -> Iterator[tuple[int, np.ndarray]]:
-    """For each vector, the vectors of at least the least cosine that a search through the graph meets.
-
-    A greedy walk leads from the medoid to the nearest vector it can reach. From there and from the query's own node
-    the search widens over all neighbours that are within the margin, until it finds no new one.
-    """
-    n = len(vectors)
-    medoid = int((vectors @ vectors.sum(0)).argmax())
-    sources, targets = np.nonzero(graph)
-    starts = np.searchsorted(sources, np.arange(n + 1))
-    degrees = np.diff(starts)
-    for first in range(0, n, group):
-        queries = np.arange(first, min(first + group, n))
-        at = np.full(len(queries), medoid)
-        for q, own in enumerate(vectors[queries]):
-            best, moving = own @ vectors[medoid], True
-            while moving:
-                around = targets[starts[at[q]]:starts[at[q] + 1]]
-                found = vectors[around] @ own
-                moving = len(found) > 0 and found.max() > best
-                if moving:
-                    at[q], best = around[found.argmax()], found.max()
-        seen, hits = np.zeros(len(queries) * n, bool), np.zeros((len(queries), n), bool)
-        rows = np.arange(len(queries)) * n
-        wave = np.unique(np.append(rows + at, rows + queries))
-        while len(wave):
-            seen[wave] = True
-            q, x = np.divmod(wave, n)
-            cosine = np.einsum("ij,ij->i", vectors[queries[q]], vectors[x])
-            hits[q, x] = cosine >= s.cosine
-            q, x = q[cosine >= s.cosine - s.margin], x[cosine >= s.cosine - s.margin]
-            counts = degrees[x]
-            edges = np.repeat(starts[x] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            wave = np.repeat(q * n, counts) + targets[edges]
-            wave = np.unique(wave[~seen[wave]])
-        hits[np.arange(len(queries)), queries] = False
-        yield from ((int(i), np.flatnonzero(row)) for i, row in zip(queries, hits))
-
-
-def _build(batches: Iterable[pa.RecordBatch], s: GraphSettings) -> Iterator[pa.RecordBatch]:
-    for table, bounds in whole_groups(batches, ["shard", "part"]):
-        ids, vectors = table["id"].to_numpy(), _matrix(table["unit"])
-        for first, last in zip(bounds[:-1], bounds[1:]):
-            own = ids[first:last]
-            lists = [own[x] for x in robust_graph(vectors[first:last], s)]
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(lists, pa.list_(pa.int64()))], ["id", "next"])
-
-
-def _search(batches: Iterable[pa.RecordBatch], s: GraphSettings) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterable[pa.RecordBatch], s: GraphSettings, rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Compare all vectors of each part, ``rows`` at a time: the links of each vector and one link to its component."""
     for table, bounds in whole_groups(batches, ["shard", "part"]):
-        ids, vectors, copies = table["id"].to_numpy(), _matrix(table["unit"]), table["copies"].to_numpy()
-        nexts, shards = table["next"].to_pylist(), table["shards"].to_pylist()
-        number, block, alone = (table[c].to_numpy(zero_copy_only=False) if isinstance(table[c], pa.Array)
-                                else table[c].to_numpy() for c in ("number", "block", "alone"))
+        ids, units, copies, number, block, alone = (
+            table[c].combine_chunks() for c in ("id", "unit", "copies", "number", "block", "alone"))
+        ids, copies, number, block = (c.to_numpy() for c in (ids, copies, number, block))
+        alone, shards = alone.to_numpy(zero_copy_only=False), table["shards"].to_pylist()
         for first, last in zip(bounds[:-1], bounds[1:]):
-            own, n = ids[first:last], last - first
-            order = np.argsort(own)
-            graph = np.zeros((n, n), bool)
-            for i, after in enumerate(nexts[first:last]):
-                place = np.minimum(np.searchsorted(own, after, sorter=order), n - 1)
-                place = order[place][own[order[place]] == after]
-                graph[i, place] = graph[place, i] = True
-            width = max(len(x) for x in shards[first:last])
-            member = np.array([x + [-1] * (width - len(x)) for x in shards[first:last]])
+            own, n = slice(first, last), last - first
+            vectors = _matrix(units[first:last])
+            # Vectors that meet in several shards or parts are counted in the first shard they share only.
+            earlier = [[x for x in row if x < number[first]] for row in shards[own]]
+            width = max(len(x) for x in earlier)
+            earlier = np.array([x + [-1] * (width - len(x)) for x in earlier], np.int64).reshape(n, width)
             counts, forest = np.zeros(n, np.int64), Forest(n)
-            for i, hits in range_search(vectors[first:last], graph, s):
-                if len(hits):
-                    forest.link(i, hits)
-                    # Vectors that meet in several shards or parts are counted in the first shard they share only.
-                    common = np.where(np.isin(member[hits], member[i][member[i] >= 0]), member[hits], np.iinfo(np.int64).max)
-                    here = common.min(axis=1) == number[first]
-                    here &= alone[first] | (block[first:last][hits] != block[first + i])
-                    counts[i] = copies[first:last][hits][here].sum()
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(own[forest.label]), pa.array(counts)],
+            for at in range(0, n, rows):
+                close = vectors[at:at + rows] @ vectors.T >= s.cosine
+                close[np.arange(len(close)), np.arange(at, at + len(close))] = False
+                for i in np.flatnonzero(close.any(axis=1)):
+                    forest.link(at + i, np.flatnonzero(close[i]))
+                if not alone[first]:
+                    close &= block[own][at:at + rows, None] != block[own]
+                i, j = np.nonzero(close)
+                met = np.zeros(len(i), bool)
+                for x in range(width):
+                    for y in range(width):
+                        met |= (earlier[at + i, x] == earlier[j, y]) & (earlier[j, y] >= 0)
+                close[i[met], j[met]] = False
+                counts[at:at + rows] = close @ copies[own]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(ids[own][forest.label]), pa.array(counts)],
                                              ["a", "b", "links"])
 
 
@@ -176,9 +99,9 @@ def embedding_duplicates(vectors: DataFrame, settings: GraphSettings = GraphSett
     directly), ``component_id`` (smallest id reachable by links) and ``kept`` (true for that vector). Vectors that are
     NULL, zero or hold NULL or non-finite components, and those without a label, link with nothing.
 
-    Equal directions are one node of the graph. Shards overlap, their neighbour lists are joined, and each shard is
-    searched with the joined lists. A shard that outgrows a task is dealt out in blocks that meet in pairs. Each link
-    found is checked in double precision; :func:`audit_recall` measures how many are found.
+    Equal directions are one node of the graph. Shards overlap, and all vectors of a shard are compared in double
+    precision. A shard that outgrows a task is dealt out in blocks that meet in pairs. Only links between vectors that
+    share no shard are missed; :func:`audit_recall` measures how many are found.
     """
     s = settings
     work = Workspace(vectors.sparkSession, "embedding-duplicates")
@@ -200,13 +123,9 @@ def embedding_duplicates(vectors: DataFrame, settings: GraphSettings = GraphSett
     placed = work.save(placed.select("*", F.explode("shards").alias("number"))
                        .withColumn("shard", F.xxhash64("label", F.length("unit"), "number")), "placed")
     sizes = work.save(placed.groupBy("shard").agg(F.ceil(F.count("*") / s.shard).alias("blocks")), "shard-sizes")
-    members = work.save(pair_blocks(placed.join(sizes, "shard"), "shard", "id", F.col("blocks"))
-                        .drop("blocks", "label"), "members")
-    lists = map_groups(members.select("id", "unit", "shard", "part"), ["shard", "part"],
-                       lambda batches: _build(batches, s), "id long, next array<long>")
-    graph = work.save(lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next")), "graph")
-    found = work.save(map_groups(members.join(graph, "id"), ["shard", "part"],
-                                 lambda batches: _search(batches, s), "a long, b long, links long"), "found")
+    members = pair_blocks(placed.join(sizes, "shard"), "shard", "id", F.col("blocks")).drop("blocks", "label")
+    found = work.save(map_groups(members, ["shard", "part"], lambda batches: _links(batches, s),
+                                 "a long, b long, links long"), "found")
 
     groups = components(found.select("a", "b"), work)
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))

@@ -139,6 +139,15 @@ def test_embedding_links_match_brute_force(spark):
     assert rows[900]["component_id"] == 0 and audit_recall(df, result, every=10) >= 0.9
 
 
+def test_tight_groups_close_to_each_other_are_linked(spark):
+    centres = np.eye(256)[0], np.eye(256)[0] * 0.985 + np.eye(256)[1] * (1 - 0.985 ** 2) ** 0.5
+    vectors = np.concatenate([c + RNG.normal(size=(200, 256)) * 5e-4 for c in centres])
+    df = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())],
+                               "vec_id long, embedding array<double>, label int")
+    rows = embedding_duplicates(df).collect()
+    assert {(r["n_links"], r["component_id"]) for r in rows} == {(399, 0)}
+
+
 def test_page_text_without_surroundings(spark):
     page = ("<html><body><nav><a href=/>Home</a></nav><article><h1>Title &amp; more</h1><p>First  text<br>second"
             "<p>Third</p><div class=comments><p>I agree</p></div></article><footer>Imprint</footer></body></html>")
