@@ -18,7 +18,7 @@ from reviewscope.llm.storage import Workspace
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """``pivots`` bounds the vectors that shards are laid around; every vector is in the ``overlap`` nearest shards.
+    """``pivots`` bounds the vectors that shards are laid around; every vector is in up to ``overlap`` nearest shards.
 
     A shard of more than ``shard`` vectors is dealt out in blocks.
     """
@@ -28,6 +28,11 @@ class GraphSettings:
     overlap: int = 3
     shard: int = 1500
 
+    @property
+    def reach(self) -> float:
+        """Twice the widest angle of a link."""
+        return 2 * float(np.arccos(self.cosine))
+
 
 def _unit_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unit vectors as bytes; NULL for vectors that have no direction."""
@@ -47,13 +52,35 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(rows), float).reshape(len(rows), -1)
 
 
+def spread_pivots(vectors: np.ndarray, reach: float) -> np.ndarray:
+    """Rows of the pivots to keep: none lies within ``reach`` of another, so a dense group has one shard, not many."""
+    kept: list[int] = []
+    free = np.ones(len(vectors), bool)
+    for k in range(len(vectors)):
+        if free[k]:
+            kept.append(k)
+            free &= vectors @ vectors[k] < np.cos(reach)
+    return np.array(kept, np.int64)
+
+
+def nearest_shards(unit: np.ndarray, pivots: np.ndarray, s: GraphSettings) -> np.ndarray:
+    """The nearest pivots of a vector, without those that its links can't need.
+
+    If a pivot is farther than the nearest one by more than the reach, it isn't the nearest pivot of any linked vector.
+    """
+    cosines = pivots @ unit
+    near = np.argsort(-cosines, kind="stable")[:s.overlap]
+    angles = np.arccos(np.clip(cosines[near], -1, 1))
+    return near[angles <= angles[0] + s.reach + 1e-6]
+
+
 def _shard_rows(batches: Iterable[pa.RecordBatch], pivots: dict[tuple, tuple[np.ndarray, np.ndarray]],
-                overlap: int) -> Iterator[pa.RecordBatch]:
+                s: GraphSettings) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shards = []
         for label, unit in zip(batch["label"].to_pylist(), batch["unit"].to_pylist()):
             numbers, vectors = pivots.get((label, len(unit)), (np.zeros(1, np.int64), None))
-            near = [0] if vectors is None else np.argsort(-(vectors @ np.frombuffer(unit, float)), kind="stable")[:overlap]
+            near = [0] if vectors is None else nearest_shards(np.frombuffer(unit, float), vectors, s)
             shards.append(sorted(numbers[near].tolist()))
         names = batch.schema.names
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shards, pa.list_(pa.int64()))], [*names, "shards"])
@@ -116,8 +143,12 @@ def embedding_duplicates(vectors: DataFrame, settings: GraphSettings = GraphSett
     drawn: dict[tuple, list] = {}
     for k, row in enumerate(nodes.orderBy(F.xxhash64("id"), "id").limit(count).collect()):
         drawn.setdefault((row["label"], len(row["unit"])), []).append((k + 1, np.frombuffer(bytes(row["unit"]), float)))
-    pivots = {key: (np.array([k for k, _ in rows]), np.array([v for _, v in rows])) for key, rows in drawn.items()}
-    placed = nodes.mapInArrow(lambda batches: _shard_rows(batches, pivots, s.overlap),
+    pivots = {}
+    for key, rows in drawn.items():
+        numbers, vectors_of_key = np.array([k for k, _ in rows]), np.array([v for _, v in rows])
+        kept = spread_pivots(vectors_of_key, s.reach)
+        pivots[key] = numbers[kept], vectors_of_key[kept]
+    placed = nodes.mapInArrow(lambda batches: _shard_rows(batches, pivots, s),
                               "label string, unit binary, id long, copies long, shards array<long>")
     # The shard's key holds the label and the vectors' length too, so labels without a pivot stay apart.
     placed = work.save(placed.select("*", F.explode("shards").alias("number"))

@@ -139,6 +139,16 @@ def test_embedding_links_match_brute_force(spark):
     assert rows[900]["component_id"] == 0 and audit_recall(df, result, every=10) >= 0.9
 
 
+def test_large_group_of_unequal_near_copies_keeps_its_links(spark):
+    centre = RNG.normal(size=64)
+    near = centre + RNG.normal(size=(20000, 64)) * 0.08 * np.linalg.norm(centre) / 8
+    rows = [(i, v, 0) for i, v in enumerate(np.concatenate([near, RNG.normal(size=(4000, 64))]).tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    result = embedding_duplicates(df).persist()
+    assert audit_recall(df, result, every=100) >= 0.99
+    assert result.where("vec_id < 20000 and component_id <> 0").isEmpty()
+
+
 def test_tight_groups_close_to_each_other_are_linked(spark):
     centres = np.eye(256)[0], np.eye(256)[0] * 0.985 + np.eye(256)[1] * (1 - 0.985 ** 2) ** 0.5
     vectors = np.concatenate([c + RNG.normal(size=(200, 256)) * 5e-4 for c in centres])
