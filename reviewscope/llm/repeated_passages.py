@@ -19,9 +19,8 @@ from reviewscope.llm.words import STEP, WordReader, Words, span_hashes, text_pie
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """Lines of ``rare_words`` words or more lead to other documents; common blocks of ``block_words`` are cut."""
+    """Common blocks of ``block_words`` words or more are cut."""
 
-    rare_words: int = 5
     block_words: int = 10
 
 
@@ -56,6 +55,33 @@ def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.ListArray.from_arrays(first, pa.array(stops - lines, pa.int32()))], ["doc_id", "lines", "sizes"])
 
 
+def line_runs(sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and end line of the shortest runs of at least ``least`` words that start or end at each line.
+
+    Together these runs cover every line of every longer run.
+    """
+    n, ends = len(sizes), np.cumsum(sizes)
+    starts = ends - sizes
+    stop = np.searchsorted(ends, starts + least) + 1
+    start = np.searchsorted(starts, ends - least, side="right") - 1
+    forth, back = np.flatnonzero(stop <= n), np.flatnonzero(start >= 0)
+    # A run that is the shortest from both of its ends is listed once.
+    back = back[stop[start[back]] != back + 1]
+    return np.append(forth, start[back]), np.append(stop[forth], back + 1)
+
+
+def _run_rows(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = batch["lines"].value_lengths().to_numpy()
+        lines, sizes = (batch[c].flatten().to_numpy() for c in ("lines", "sizes"))
+        owner = np.repeat(np.arange(batch.num_rows), counts)
+        starts, stops = line_runs(sizes.astype(np.int64), least)
+        inside = owner[starts] == owner[stops - 1]
+        starts, stops = starts[inside], stops[inside]
+        runs = span_hashes(lines.view(np.uint64), starts, stops, STEP).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(owner[starts])), pa.array(runs)], ["doc_id", "run"])
+
+
 def patience_blocks(own: list[int], other: list[int], sizes: list[int], least: int) -> list[int]:
     """Positions in ``own`` of blocks that ``other`` holds too, in runs of at least ``least`` words.
 
@@ -136,18 +162,18 @@ def cut_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSe
     repeats others keeps its row with an empty text. The first holder of a line always keeps it. NULL and blank texts
     and texts without a shared passage come back unchanged. An input column ``removed_words`` is replaced.
 
-    Every rare line, however many documents hold it, leads each holder to its first holder, so a passage in a third of
-    all documents costs one alignment per document. The two line lists are aligned with patience diff.
+    Every run of lines that is long enough to cut, however short its lines and however many documents hold it, leads
+    each holder to its first holder, so a passage in a third of all documents costs one alignment per document. The two
+    line lists are aligned with patience diff.
     """
     work = Workspace(docs.sparkSession, "repeated-passages")
     docs = docs.drop("removed_words")
     lines = work.save(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _line_rows, "doc_id long, lines array<long>, sizes array<int>"), "lines")
-    rare = lines.select("doc_id", F.explode(F.arrays_zip("lines", "sizes")).alias("line")) \
-        .where(F.col("line.sizes") >= settings.rare_words).select("doc_id", F.col("line.lines").alias("line"))
-    shared = work.save(rare.groupBy("line").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last"))
-                       .where("other < last").select("line", "other"), "shared-lines")
-    pairs = work.save(rare.join(shared, "line").where("doc_id > other").select("doc_id", "other").distinct(), "pairs")
+    runs = lines.mapInArrow(lambda batches: _run_rows(batches, settings.block_words), "doc_id long, run long")
+    shared = work.save(runs.groupBy("run").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last"))
+                       .where("other < last").select("run", "other"), "shared-runs")
+    pairs = work.save(runs.join(shared, "run").where("doc_id > other").select("doc_id", "other").distinct(), "pairs")
     other = lines.select(F.col("doc_id").alias("other"), F.col("lines").alias("other_lines"))
     cuts = pairs.join(other, "other").drop("other").join(lines, "doc_id") \
         .mapInArrow(lambda batches: _aligned(batches, settings.block_words), "doc_id long, cut array<int>")

@@ -76,6 +76,16 @@ def test_repeated_passages_leave_the_first_holder_whole(spark):
     assert [r["removed_words"] for r in rows] == [0, 60, 0, 0, 60, 0]
 
 
+def test_repeated_passages_of_short_lines(spark):
+    verse = "\n".join(prose(3, 100 + i) for i in range(20))
+    a, b, c, d = (f"{prose(7, 200 + i)}.\n" for i in range(4))
+    texts = [f"{prose(20, 1)}.\n{verse}\n{prose(20, 2)}.", f"{prose(20, 3)}.\n{verse}\n{prose(20, 4)}.",
+             f"{a}{prose(20, 5)}.", f"{b}{prose(20, 6)}.", f"{c}{prose(20, 7)}.", f"{d}{prose(20, 8)}.",
+             f"{prose(20, 9)}.\n{a}{b}{c}{d}", f"{prose(20, 10)}.\n{a}{b}{c}{d}"]
+    rows = cut_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["removed_words"] for r in rows] == [0, 60, 0, 0, 0, 0, 0, 28]
+
+
 def test_benchmark_overlap_counts_hit_words(spark):
     item = prose(14, 30)
     docs = documents(spark, [f"{prose(20, 31)} {item.upper().replace('É', 'é')}! {prose(5, 32)}", item.rsplit(" ", 5)[0],
