@@ -86,7 +86,8 @@ def patience_blocks(own: list[int], other: list[int], sizes: list[int], least: i
     """Positions in ``own`` of blocks that ``other`` holds too, in runs of at least ``least`` words.
 
     Lines are matched by value and occurrence; the longest increasing run of matches is kept and extended over equal
-    neighbours. What remains is aligned again, so a passage that moved is found as well.
+    neighbours. What remains is aligned again, so a passage that moved is found as well. Further copies in ``own``, and
+    passages whose lines ``other`` also holds apart, have no match of their own: they are found by their shortest runs.
     """
     def numbered(lines: list[int]) -> dict[tuple[int, int], int]:
         seen: dict[int, int] = {}
@@ -124,6 +125,16 @@ def patience_blocks(own: list[int], other: list[int], sizes: list[int], least: i
             if sum(sizes[start:stop]) >= least:
                 found.update(range(start, stop))
         matches = [m for m in matches if m[0] not in used]
+
+    def runs(words: list[int]) -> Iterator[tuple[int, int]]:
+        return zip(*(x.tolist() for x in line_runs(np.array(words, np.int64), least)))
+
+    if len(found) < len(own):
+        size = dict(zip(own, sizes))
+        held = {tuple(other[i:j]) for i, j in runs([size.get(x, least) for x in other])}
+        for i, j in runs(sizes):
+            if tuple(own[i:j]) in held:
+                found.update(range(i, j))
     return sorted(found)
 
 

@@ -67,6 +67,11 @@ def test_patience_blocks_find_moved_passages():
     assert patience_blocks([1, 2, 3], [1, 5, 3], [4] * 3, 10) == []
 
 
+def test_patience_blocks_find_every_copy():
+    assert patience_blocks([1, 2, 9, 1, 2, 8, 1, 2], [1, 2], [6] * 8, 10) == [0, 1, 3, 4, 6, 7]
+    assert patience_blocks([1, 2], [1, 3, 2, 4, 1, 2], [6] * 2, 10) == [0, 1]
+
+
 def test_repeated_passages_leave_the_first_holder_whole(spark):
     shared = f"{prose(30, 20)}. {prose(30, 21)}."
     texts = [f"{prose(40, 1)}.\n{shared}\n{prose(20, 2)}.", f"{prose(25, 3)}. {shared} {prose(25, 4)}.", None, "", shared,
