@@ -17,6 +17,8 @@ from reviewscope.functions.workers import ship_with_tasks
 from reviewscope.llm.words import U, WordReader, text_pieces
 
 HIDDEN_TAGS = {"script", "style", "noscript", "template", "head", "svg", "iframe", "select", "textarea"}
+HEAD_TAGS = {"base", "basefont", "bgsound", "link", "meta", "title", "noscript", "noframes", "style", "script", "template",
+             "head"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "dfn", "em", "font", "i", "img", "kbd",
                "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -57,7 +59,15 @@ class BlockParser(HTMLParser):
                 break
         return -1
 
+    def end_head(self, body: bool = False) -> None:
+        """End an open head, whose closing tag may be left out, before content that can't stand in it."""
+        at = self.last(("head",), ("template",)) if body else len(self.stack) - 1
+        if at >= 0 and self.stack[at][0] == "head":
+            self.pop(at)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_TAGS:
+            self.end_head(tag == "body")
         if tag not in INLINE_TAGS:
             self.flush()
             # A new block ends an open paragraph, a new item an open item of the same list.
@@ -83,6 +93,8 @@ class BlockParser(HTMLParser):
             self.pop(at)
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             if not self.parts:
                 self.path = tuple(name for _, names in self.stack for name in names)

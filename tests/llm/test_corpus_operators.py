@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reviewscope.llm.decontamination import benchmark_overlap, phrase_matches, positional_index
 from reviewscope.llm.embedding_duplicates import audit_recall, embedding_duplicates
-from reviewscope.llm.html_text import extract_text
+from reviewscope.llm.html_text import extract_text, page_blocks
 from reviewscope.llm.mixing import mix_sources
 from reviewscope.llm.near_duplicates import near_duplicate_groups
 from reviewscope.llm.quality import quality_scores
@@ -181,6 +181,12 @@ def test_page_text_without_surroundings(spark):
         ["Title & more\n\nFirst text second\n\nThird", "", ""]
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<noscript><img src=x></noscript><body>"])
+def test_page_text_after_a_head_without_closing_tag(start):
+    page = f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>{start}<article><p>Text</article>"
+    assert [text for _, text in page_blocks(page)] == ["Text"]
+
+
 @pytest.mark.parametrize("scores, label, mark, positive", [
     (toxicity_scores, "toxic", " nastyword ", 1), (quality_scores, "quality", " ### $$$ ### ", 0)])
 def test_classifiers_on_held_out_documents(spark, scores, label, mark, positive):
