@@ -19,6 +19,7 @@ WINDOW = 20
 # Characters and least entropy in bits of a window, by character class.
 CLASSES = {
     "hex": ("0123456789abcdef", 3.0),
+    "upper_hex": ("0123456789ABCDEF", 3.0),
     "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.8),
 }
 # Candidates that are no secrets: no digit or no letter, UUIDs, and words or numbers joined by separators.

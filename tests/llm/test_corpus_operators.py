@@ -127,6 +127,12 @@ def test_secrets_and_entropy(spark):
     assert find_secrets(documents(spark, [None])).first()["found"] == []
 
 
+def test_upper_case_hex_keys_are_secrets(spark):
+    key = "74BF20F876FFC474C0251908FCDCE4B3"  # made up for this test
+    row = find_secrets(documents(spark, [f"key {key} end"])).first()
+    assert [(m["kind"], m["start"], m["stop"]) for m in row["found"]] == [("entropy", 4, 36)]
+
+
 def test_token_counts_follow_edits(spark):
     texts = [prose(900, 50), None, "short", "  odd   spaces \n\n here's 12 ", prose(300, 51)]
     edits = [(0, [(0, 5, "New start"), (2000, 2600, " x"), (4000, 4000, " 's more")]), (2, [(5, 5, " text")]),
