@@ -250,6 +250,8 @@ def learn_languages(docs: DataFrame, learn: Column, settings: LanguageSettings =
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # In a fixed order, so that a fit doesn't depend on how rows arrive.
         rows = sorted(row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("doc_id", "lang", "text"))))
+        if not rows:
+            return
         languages, texts = sorted({lang for _, lang, _ in rows}), [text.encode() + b"\0" for _, _, text in rows]
         data = np.frombuffer(b"".join(texts), np.uint8)
         words = letters_reader().read(data, np.cumsum([0, *map(len, texts)]))
@@ -260,13 +262,13 @@ def learn_languages(docs: DataFrame, learn: Column, settings: LanguageSettings =
                                   ("start", np.zeros(1, np.int64), model.start[None]),
                                   ("lexicon", model.lexicon.words.view(np.int64), model.lexicon.language[:, None])):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part] * len(ids)), pa.array(ids, pa.int64()),
+                [pa.array([part] * len(ids), pa.string()), pa.array(ids, pa.int64()),
                  pa.array(list(np.asarray(values, np.float64)), pa.list_(pa.float64())),
                  pa.array([languages] * len(ids), pa.list_(pa.string()))], ["part", "id", "scores", "languages"])
 
     found = sample.repartition(1).mapInArrow(fit, "part string, id long, scores array<double>, languages array<string>") \
         .toArrow()
-    if not found.num_rows or not found["languages"][0].as_py():
+    if not found.num_rows:
         return Model([], np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0), Lexicon(np.zeros(0, U), np.zeros(0, np.int64)))
     languages = found["languages"][0].as_py()
     kind = np.array(found["part"].to_pylist())
