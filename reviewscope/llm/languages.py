@@ -241,10 +241,15 @@ def learn_languages(docs: DataFrame, learn: Column, settings: LanguageSettings =
     The sample is fitted in one task. Without labelled documents the model has no languages.
     """
     s = settings
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "lang") \
-        .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= s.per_language).select("doc_id").distinct()
-    sample = docs.where(learn & F.col("lang").isNotNull()).join(chosen, "doc_id", "left_semi") \
+    able = docs.where(learn & F.col("lang").isNotNull())
+    # Each id has a fixed number from 0 to 1. A language's share of small ones is drawn first, so that the ranking of a
+    # frequent language sees about twice the wanted documents and not all of them.
+    draw = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) + 1) / (1 << 30)
+    sizes = able.groupBy("lang").agg(F.count("*").alias("_size"))
+    some = able.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(draw * F.col("_size") <= 2 * s.per_language)
+    order = Window.partitionBy("lang").orderBy(draw, "doc_id")
+    chosen = some.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= s.per_language)
+    sample = able.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi") \
         .select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "lang", F.coalesce("text", F.lit("")).alias("text"))
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

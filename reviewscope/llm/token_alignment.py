@@ -12,9 +12,11 @@ import hashlib
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,19 @@ from reviewscope.llm.token_counts import SPLIT
 
 PART_CHARS = 1 << 16
 FAN_IN = 8
-SLICE_TOKENS = 1 << 19
+SLICE_CHARS = 1 << 19
+SLICE_TOKENS = 1 << 17
+CACHE_CHARS = 1 << 21
+# White space and the characters up to the next: both tokenizers always begin a token there.
+UNIT = re.compile(r"\s*\S+|\s+")
+# Characters that Python counts as white space and the vocabularies' own rules don't.
+SEPARATORS = re.compile("[\x1c-\x1f]")
 # The fast encoder gives up on longer runs of white space.
 LONG_SPACE = re.compile(r"\s{2000}")
-FRAGMENT = "a array<int>, a_last array<boolean>, b array<int>, b_last array<boolean>"
-KINDS = [("a", pa.list_(pa.int32())), ("a_last", pa.list_(pa.bool_())),
-         ("b", pa.list_(pa.int32())), ("b_last", pa.list_(pa.bool_()))]
+# Token ids and marks are stored as bytes, which Spark passes on without looking at each.
+ID, MARK = np.dtype("<u2"), np.dtype(bool)
+COLUMNS = {"a": ID, "a_last": MARK, "b": ID, "b_last": MARK}
+FRAGMENT = ", ".join(f"{name} binary" for name in COLUMNS)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -47,6 +56,8 @@ class TokenizerPair:
 
     def __init__(self, a_file: bytes, b_file: bytes):
         self.a_file, self.b_file = a_file, b_file
+        if max(len(self.a_bytes), len(self.b_bytes)) > 1 << 8 * ID.itemsize:
+            raise ValueError("token ids don't fit their stored type")
 
     @classmethod
     def from_folder(cls, folder: str | None = None) -> TokenizerPair:
@@ -125,12 +136,17 @@ class TokenizerPair:
         return SentencePieceProcessor(model_proto=self.b_model.SerializeToString())
 
     def encode_a(self, text: str) -> list[int]:
-        if LONG_SPACE.search(text):
+        if len(text) >= 2000 and LONG_SPACE.search(text):
             return self._a_plain.encode(text, add_special_tokens=False).ids
         return self._a_fast.encode_ordinary(text)
 
-    def encode_b(self, text: str) -> list[int]:
-        return self._b.encode(text, num_threads=1) if text else []
+    def encode_b(self, texts: list[str]) -> list[list[int]]:
+        return self._b.encode(texts, num_threads=1) if texts else []
+
+    @cached_property
+    def splits_at_space(self) -> bool:
+        """Whether no piece of B holds white space after another character, as it is usual."""
+        return not any(not x[0].isspace() and x[0] != "▁" and (x[1].isspace() or x[1] == "▁") for x in self._b_inside)
 
     @cached_property
     def _a_inside(self) -> np.ndarray:
@@ -147,7 +163,8 @@ class TokenizerPair:
     def a_cut(self, text: str, at: int) -> int:
         """The first place from ``at`` on where A's tokens are the same whether or not the text is cut there.
 
-        That is before a blank, tab or line end after a character that isn't white space, and between letters whose bytes no token holds together.
+        That is before a blank, tab or line end after a character that isn't white space, and between letters whose
+        bytes no token holds together.
         """
         for k in range(max(at, 1), len(text)):
             left, right = text[k - 1], text[k]
@@ -213,54 +230,117 @@ class Fragment:
         return replace(right, a=ids[0], a_last=lasts[0], b=ids[1], b_last=lasts[1])
 
 
-def _lists(parts: list[np.ndarray] | np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array:
-    values = np.concatenate(parts) if isinstance(parts, list) else parts
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values, kind))
+@dataclass
+class Encoded:
+    """Tokens of many texts in flat arrays, by the names in ``COLUMNS``, and the number of tokens of each text.
+
+    ``good`` is false for texts whose tokens don't give back their bytes; these have no tokens.
+    """
+
+    flat: dict[str, np.ndarray]
+    a_counts: np.ndarray
+    b_counts: np.ndarray
+    good: np.ndarray
+
+    def counts(self, name: str) -> np.ndarray:
+        return self.a_counts if name[0] == "a" else self.b_counts
+
+    def take(self, rows: np.ndarray, texts: np.ndarray) -> Encoded:
+        """Join the tokens of ``rows`` into ``len(texts)`` texts, of so many rows each."""
+        ends = np.append(0, np.cumsum(texts))
+        bad = np.append(0, np.cumsum(~self.good[rows]))
+        good = bad[ends[1:]] == bad[ends[:-1]]
+        rows = rows[np.repeat(good, texts)]
+        ends = np.append(0, np.cumsum(np.where(good, texts, 0)))
+        flat, counts = {}, []
+        for side in ("a", "b"):
+            sizes = self.counts(side)
+            first, own = np.cumsum(sizes) - sizes, sizes[rows]
+            at = np.append(0, np.cumsum(own))
+            places = np.arange(at[-1]) + np.repeat(first[rows] - at[:-1], own)
+            counts.append(np.diff(at[ends]))
+            flat |= {name: self.flat[name][places] for name in (side, f"{side}_last")}
+        return Encoded(flat, *counts, good)
+
+    def columns(self) -> list[pa.Array]:
+        return [_binary(self.flat[name].astype(kind), self.counts(name)) for name, kind in COLUMNS.items()]
+
+
+def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A binary column whose rows hold so many of the values each."""
+    offsets = np.append(0, np.cumsum(counts) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+
+def _flat(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a binary column without NULLs and the number of values in each row."""
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data else np.zeros(0, np.uint8)
+    return data.view(kind), np.diff(offsets) // kind.itemsize
 
 
 def encode_parts(a_texts: list[str], b_texts: list[str], a_at: np.ndarray, b_at: np.ndarray,
-                 pair: TokenizerPair) -> list[pa.Array]:
-    """Fragments of many parts at once, as the columns ``KINDS``, ``a_end`` and ``b_end``.
+                 pair: TokenizerPair) -> tuple[Encoded, np.ndarray, np.ndarray]:
+    """Tokens of many parts at once, and the byte where each part ends for each tokenizer.
 
-    ``a_at`` and ``b_at`` are the bytes where a part begins for each tokenizer. A part whose tokens don't give back its
-    bytes has NULL tokens.
+    ``a_at`` and ``b_at`` are the bytes where a part begins for each tokenizer.
     """
-    coded = []
-    for texts, encode, table in ((a_texts, pair.encode_a, pair.a_bytes), (b_texts, pair.encode_b, pair.b_bytes)):
-        ids = [encode(t) for t in texts]
-        coded.append((ids, np.array([b"".join(map(table.__getitem__, i)) == t.encode() for i, t in zip(ids, texts)], bool)))
-    good = coded[0][1] & coded[1][1]
-    columns, ends, spans = [], [], []
-    for (ids, _), at, size in ((coded[0], a_at, pair.a_sizes), (coded[1], b_at, pair.b_sizes)):
-        counts = np.array([len(i) if g else 0 for i, g in zip(ids, good)], np.int64)
-        flat = np.fromiter((x for i, g in zip(ids, good) if g for x in i), np.int32, int(counts.sum()))
-        total = np.append(0, np.cumsum(size[flat]))
-        first = np.append(0, np.cumsum(counts))
-        columns.append((flat, counts))
-        ends.append((total[1:], total[first[:-1]]))
+    coded = [([pair.encode_a(t) for t in a_texts], a_texts, pair.a_bytes), (pair.encode_b(b_texts), b_texts, pair.b_bytes)]
+    good = np.array([all(b"".join(map(table.__getitem__, ids[i])) == texts[i].encode() for ids, texts, table in coded)
+                     for i in range(len(a_texts))], bool)
+    flat, counts, ends, spans = [], [], [], []
+    for (ids, _, _), at, size in zip(coded, (a_at, b_at), (pair.a_sizes, pair.b_sizes)):
+        kept = [i if g else [] for i, g in zip(ids, good)]
+        counts.append(np.fromiter(map(len, kept), np.int64, len(kept)))
+        flat.append(np.fromiter(chain.from_iterable(kept), ID, int(counts[-1].sum())))
+        total, first = np.append(0, np.cumsum(size[flat[-1]])), np.append(0, np.cumsum(counts[-1]))
+        ends.append(total[1:] - np.repeat(total[first[:-1]], counts[-1]))
         spans.append(at + total[first[1:]] - total[first[:-1]])
     # Each part gets its own range of positions, so that ends are compared within a part only.
     least = np.minimum(a_at, b_at)
     base = np.append(0, np.cumsum(np.maximum(*spans) - least + 1))[:-1] - least
-    places = [e - np.repeat(s, c) + np.repeat(base + at, c)
-              for (e, s), (_, c), at in zip(ends, columns, (a_at, b_at))]
-    missing = pa.array(~good)
-    out = []
-    for k in (0, 1):
-        flat, counts = columns[k]
-        for values, (_, kind) in ((flat, KINDS[2 * k]), (np.isin(places[k], places[1 - k], kind="table"), KINDS[2 * k + 1])):
-            lists = _lists(values, counts, kind.value_type)
-            out.append(pa.ListArray.from_arrays(lists.offsets, lists.values, mask=missing))
-    return [*out, pa.array(spans[0], pa.int64()), pa.array(spans[1], pa.int64())]
-
-
-def _text_slices(column: pa.Array, chars: int = 1 << 19) -> Iterator[tuple[int, list[str]]]:
-    """Runs of texts of about ``chars`` characters, each with the number of its first row."""
+    places = [e + np.repeat(base + at, c) for e, c, at in zip(ends, counts, (a_at, b_at))]
+    lasts = [np.isin(places[k], places[1 - k], kind="table") for k in (0, 1)]
+    return Encoded({"a": flat[0], "a_last": lasts[0], "b": flat[1], "b_last": lasts[1]}, *counts, good), *spans
+
+
+class UnitEncoder:
+    """Encodes texts by their units, each distinct one once for as long as it is remembered."""
+
+    def __init__(self, pair: TokenizerPair):
+        self.pair = pair
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = defaultdict(lambda: len(self.numbers))
+        self.chars = 0
+        self.known = encode_parts([], [], np.zeros(0, int), np.zeros(0, int), self.pair)[0]
+
+    def encode(self, texts: list[str]) -> Encoded:
+        if self.chars > CACHE_CHARS:
+            self.forget()
+        whole = not self.pair.splits_at_space
+        units = [[t] if whole or SEPARATORS.search(t) else UNIT.findall(t) for t in texts]
+        before = len(self.numbers)
+        rows = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(units)), np.int64)
+        new = list(islice(self.numbers, before, None))
+        if new:
+            at = np.zeros(len(new), np.int64)
+            more, old = encode_parts(new, new, at, at, self.pair)[0], self.known
+            self.known = Encoded({k: np.concatenate([old.flat[k], more.flat[k]]) for k in COLUMNS}, *(
+                np.concatenate([getattr(old, k), getattr(more, k)]) for k in ("a_counts", "b_counts", "good")))
+            self.chars += sum(map(len, new))
+        return self.known.take(rows, np.fromiter(map(len, units), np.int64, len(units)))
+
+
+def _text_slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts of about ``SLICE_CHARS`` characters, each with the number of its first row."""
     held, size, first = [], 0, 0
     for row, text in enumerate(column):
         held.append(text.as_py() or "")
         size += len(held[-1])
-        if size >= chars:
+        if size >= SLICE_CHARS:
             yield first, held
             held, size, first = [], 0, row + 1
     if held:
@@ -271,20 +351,19 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair, work: Workspace, part_cha
     """Groups of tokens of both vocabularies that cover the same bytes of each whole text, stored in ``work``.
 
     Encodes a space and the text, without special tokens. Returns one row per document: ``doc_id``, token ids ``a`` and
-    ``b``, and ``a_last`` and ``b_last``, which mark the last token of each group. A NULL or empty text, and one whose
-    tokens don't give back its bytes, has no tokens. Repeated rows stay. Texts above ``part_chars`` characters are
+    ``b``, and ``a_last`` and ``b_last``, which mark the last token of each group, all as bytes of the types in
+    ``COLUMNS``; ``token_groups`` gives arrays. A NULL or empty text, and one whose tokens don't give back its bytes,
+    has no tokens. Repeated rows stay. Texts above ``part_chars`` characters are
     encoded in parts by many tasks; the parts are joined ``FAN_IN`` at a time.
     """
     get = pair.in_tasks(docs.sparkSession)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = UnitEncoder(get())
         for batch in batches:
             for first, texts in _text_slices(batch["_text"]):
-                texts = [" " + t if t else "" for t in texts]
-                at = np.zeros(len(texts), np.int64)
-                columns = encode_parts(texts, texts, at, at, get())[:4]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(texts)), *columns],
-                                                 ["doc_id", *(name for name, _ in KINDS)])
+                columns = encoder.encode([" " + t if t else "" for t in texts]).columns()
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(texts)), *columns], ["doc_id", *COLUMNS])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["_row", "doc_id", "_part", "_a_text", "_b_text", "_a_at", "_b_at"]
@@ -306,25 +385,23 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair, work: Workspace, part_cha
         for batch in batches:
             for row in range(batch.num_rows):
                 one = batch.slice(row, 1)
-                columns = encode_parts(one["_a_text"].to_pylist(), one["_b_text"].to_pylist(),
-                                       one["_a_at"].to_numpy(), one["_b_at"].to_numpy(), get())
-                yield pa.RecordBatch.from_arrays([one["_row"], one["doc_id"], one["_part"], *columns],
-                                                 ["_row", "doc_id", "_part", *(n for n, _ in KINDS), "_a_end", "_b_end"])
+                encoded, a_end, b_end = encode_parts(one["_a_text"].to_pylist(), one["_b_text"].to_pylist(),
+                                                     one["_a_at"].to_numpy(), one["_b_at"].to_numpy(), get())
+                yield pa.RecordBatch.from_arrays(
+                    [one["_row"], one["doc_id"], one["_part"], *encoded.columns(), pa.array(a_end, pa.int64()),
+                     pa.array(b_end, pa.int64()), pa.array(encoded.good)],
+                    ["_row", "doc_id", "_part", *COLUMNS, "_a_end", "_b_end", "_good"])
 
     def join_parts(parts: pa.Table) -> pa.Table:
         parts = parts.sort_by("_order").drop_columns("_order").combine_chunks()
-        if parts["a"].null_count:
-            return parts.filter(parts["a"].is_null()).slice(0, 1)
-        whole = None
-        for row in range(parts.num_rows):
-            a, a_last, b, b_last = (parts[name][row].values.to_numpy(zero_copy_only=False) for name, _ in KINDS)
+        whole, good = None, all(parts["_good"].to_pylist())
+        for row in range(parts.num_rows if good else 0):
+            a, a_last, b, b_last = (np.frombuffer(parts[name][row].as_py(), kind) for name, kind in COLUMNS.items())
             part = Fragment(a, a_last, parts["_a_end"][row].as_py(), b, b_last, parts["_b_end"][row].as_py())
             whole = part if whole is None else whole.join(part, get())
-        last = parts.slice(parts.num_rows - 1)
-        for k, (name, values) in enumerate(zip(("a", "a_last", "b", "b_last"), (whole.a, whole.a_last, whole.b, whole.b_last))):
-            last = last.set_column(last.schema.get_field_index(name), name,
-                                   _lists(values, np.array([len(values)]), KINDS[k][1].value_type))
-        return last
+        last = parts.slice(parts.num_rows - 1).to_pylist()[0] | {"_good": good}
+        last |= {name: getattr(whole, name).astype(kind).tobytes() if good else b"" for name, kind in COLUMNS.items()}
+        return pa.Table.from_pylist([last], parts.schema)
 
     rows = docs.select("doc_id", F.col("text").alias("_text"))
     id_kind = rows.schema["doc_id"].dataType.simpleString()
@@ -335,7 +412,7 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair, work: Workspace, part_cha
     most = parts.agg(F.max("_part")).first()[0]
     if most is None:
         return work.save(short, "aligned")
-    schema = f"_row long, doc_id {id_kind}, _part int, {FRAGMENT}, _a_end long, _b_end long"
+    schema = f"_row long, doc_id {id_kind}, _part int, {FRAGMENT}, _a_end long, _b_end long, _good boolean"
     joined = parts.repartition(F.xxhash64("_row", "_part")).mapInArrow(encode_part, schema)
     while most:
         most //= FAN_IN
@@ -344,29 +421,39 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair, work: Workspace, part_cha
     return work.save(short.unionByName(joined.select(*short.columns)), "aligned")
 
 
-def _token_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about ``SLICE_TOKENS`` tokens, so that memory doesn't follow the number of rows."""
-    size = np.cumsum(np.diff(batch["a"].offsets.to_numpy()))
-    row = 0
-    while row < batch.num_rows:
-        before = size[row - 1] if row else 0
-        end = max(row + 1, int(np.searchsorted(size, before + SLICE_TOKENS, side="right")))
-        yield batch.slice(row, end - row)
-        row = end
-
+def _token_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in slices of about ``SLICE_TOKENS`` tokens, so that memory doesn't follow the number of rows."""
+    for batch in batches:
+        size, row = np.cumsum(_flat(batch["a"], ID)[1]), 0
+        while row < batch.num_rows:
+            before = size[row - 1] if row else 0
+            end = max(row + 1, int(np.searchsorted(size, before + SLICE_TOKENS, side="right")))
+            yield batch.slice(row, end - row)
+            row = end
+
+
+def token_groups(aligned: DataFrame) -> DataFrame:
+    """The groups of ``align_tokens`` as arrays: ``doc_id``, and ids of ``a`` and ``b`` in one inner array per group."""
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _token_slices(batches):
+            columns = []
+            for side in ("a", "b"):
+                (ids, counts), (last, _) = _flat(rows[side], ID), _flat(rows[f"{side}_last"], MARK)
+                inner = np.append(0, np.flatnonzero(last) + 1)
+                outer = np.append(0, np.cumsum(last))[np.append(0, np.cumsum(counts))]
+                groups = pa.ListArray.from_arrays(pa.array(inner, pa.int32()), pa.array(ids, pa.int32()))
+                columns.append(pa.ListArray.from_arrays(pa.array(outer, pa.int32()), groups))
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], *columns], ["doc_id", "a", "b"])
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column and the number of values in each row; NULL has none."""
-    return column.flatten().to_numpy(zero_copy_only=False), column.value_lengths().fill_null(0).to_numpy()
+    kind = aligned.schema["doc_id"].dataType.simpleString()
+    return aligned.mapInArrow(task, f"doc_id {kind}, a array<array<int>>, b array<array<int>>")
 
 
-def _linked(rows: pa.RecordBatch, pair: TokenizerPair) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``pair.pairs`` of the tokens that end each group together, and the number of groups per row."""
-    (a, a_counts), (b, _) = _flat(rows["a"]), _flat(rows["b"])
-    a_last, b_last = _flat(rows["a_last"])[0].astype(bool), _flat(rows["b_last"])[0].astype(bool)
-    codes = pair.pair_code(a[a_last].astype(np.int64), b[b_last].astype(np.int64))
-    groups = np.diff(np.append(0, np.cumsum(a_last))[np.append(0, np.cumsum(a_counts))])
-    return np.searchsorted(pair.pairs, codes), groups
+def _linked(rows: pa.RecordBatch, pairs: np.ndarray, a_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``pairs`` of the tokens that end each group together, and the number of groups per row."""
+    (a, counts), (a_last, _), (b, _), (b_last, _) = (_flat(rows[name], kind) for name, kind in COLUMNS.items())
+    codes = b[b_last].astype(np.int64) * a_tokens + a[a_last]
+    return np.searchsorted(pairs, codes), np.diff(np.append(0, np.cumsum(a_last))[np.append(0, np.cumsum(counts))])
 
 
 def link_counts(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
@@ -374,21 +461,18 @@ def link_counts(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
 
     Every task sends one row per pair that it saw, and the vocabularies bound the number of pairs.
     """
-    get = pair.in_tasks(aligned.sparkSession)
+    shared, a_tokens = aligned.sparkSession.sparkContext.broadcast(pair.pairs), len(pair.a_bytes)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = get()
-        seen = np.zeros(len(pair.pairs), np.int64)
-        for batch in batches:
-            for rows in _token_slices(batch):
-                seen += np.bincount(_linked(rows, pair)[0], minlength=len(seen))
+        seen = np.zeros(len(shared.value), np.int64)
+        for rows in _token_slices(batches):
+            seen += np.bincount(_linked(rows, shared.value, a_tokens)[0], minlength=len(seen))
         used = np.flatnonzero(seen)
-        b, a = np.divmod(pair.pairs[used], len(pair.a_bytes))
+        b, a = np.divmod(shared.value[used], a_tokens)
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(seen[used])],
                                          ["a", "b", "n"])
 
-    return aligned.select("a", "a_last", "b", "b_last").mapInArrow(count, "a int, b int, n long") \
-        .groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return aligned.select(*COLUMNS).mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def _decimals(most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -399,8 +483,7 @@ def _decimals(most: int) -> tuple[np.ndarray, np.ndarray]:
 
 def written_groups(rows: pa.RecordBatch, decimals: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
     """Each row's groups as text: ids of A, a bar, ids of B; commas between ids and semicolons between groups."""
-    (a, a_counts), (b, b_counts) = _flat(rows["a"]), _flat(rows["b"])
-    a_last, b_last = _flat(rows["a_last"])[0].astype(bool), _flat(rows["b_last"])[0].astype(bool)
+    (a, a_counts), (a_last, _), (b, b_counts), (b_last, _) = (_flat(rows[c], kind) for c, kind in COLUMNS.items())
     a_closed, b_closed = np.append(0, np.flatnonzero(a_last) + 1), np.append(0, np.flatnonzero(b_last) + 1)
     a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
     ids, marks = np.empty(len(a) + len(b), np.int64), np.empty(len(a) + len(b), np.uint8)
@@ -422,29 +505,28 @@ def alignment_summary(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
     ``n_best`` (links to the most frequent partner of their B token, ties included); ``count_sum`` (how often each
     link's pair is linked in all documents, summed); ``groups_sha256`` of the written groups, '' without tokens.
     """
-    spark = aligned.sparkSession
     found = link_counts(aligned, pair).toPandas()  # Bounded by the vocabularies.
     times = np.zeros(len(pair.pairs), np.int64)
-    times[np.searchsorted(pair.pairs, pair.pair_code(found["a"].to_numpy(np.int64), found["b"].to_numpy(np.int64)))] = found["n"]
-    b_ids = pair.pairs // len(pair.a_bytes)
+    a_tokens = len(pair.a_bytes)
+    codes = pair.pair_code(found["a"].to_numpy(np.int64), found["b"].to_numpy(np.int64))
+    times[np.searchsorted(pair.pairs, codes)] = found["n"]
+    b_ids = pair.pairs // a_tokens
     highest = np.zeros(len(pair.b_bytes), np.int64)
     np.maximum.at(highest, b_ids, times)
-    get, shared = pair.in_tasks(spark), spark.sparkContext.broadcast((times, times == highest[b_ids]))
+    shared = aligned.sparkSession.sparkContext.broadcast((pair.pairs, times, times == highest[b_ids]))
+    most = max(a_tokens, len(pair.b_bytes))
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, (times, best) = get(), shared.value
-        decimals = _decimals(max(len(pair.a_bytes), len(pair.b_bytes)))
-        for batch in batches:
-            for rows in _token_slices(batch):
-                linked, groups = _linked(rows, pair)
-                row = np.repeat(np.arange(len(groups)), groups)
-                summed = [np.zeros(len(groups), np.int64) for _ in range(2)]
-                np.add.at(summed[0], row, best[linked])
-                np.add.at(summed[1], row, times[linked])
-                digests = [hashlib.sha256(t).hexdigest() if t else "" for t in written_groups(rows, decimals)]
-                columns = [_flat(rows["a"])[1], _flat(rows["b"])[1], groups, groups, *summed]
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], *(pa.array(c, pa.int64()) for c in columns), pa.array(digests, pa.string())], names)
+        pairs, times, best = shared.value
+        decimals = _decimals(most)
+        for rows in _token_slices(batches):
+            linked, groups = _linked(rows, pairs, a_tokens)
+            ends = np.append(0, np.cumsum(groups))
+            summed = [np.diff(np.append(0, np.cumsum(x[linked], dtype=np.int64))[ends]) for x in (best, times)]
+            digests = [hashlib.sha256(t).hexdigest() if t else "" for t in written_groups(rows, decimals)]
+            columns = [_flat(rows["a"], ID)[1], _flat(rows["b"], ID)[1], groups, groups, *summed]
+            yield pa.RecordBatch.from_arrays(
+                [rows["doc_id"], *(pa.array(c, pa.int64()) for c in columns), pa.array(digests, pa.string())], names)
 
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     numbers = ", ".join(f"{n} long" for n in names[1:-1])
