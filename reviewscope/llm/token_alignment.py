@@ -32,8 +32,8 @@ FAN_IN = 8
 SLICE_CHARS = 1 << 19
 SLICE_TOKENS = 1 << 17
 CACHE_CHARS = 1 << 21
-# White space and the characters up to the next: both tokenizers always begin a token there.
-UNIT = re.compile(r"\s*\S+|\s+")
+# White space and the characters up to the next: both tokenizers begin a token there, except before a carriage return.
+UNIT = re.compile(r"\s*\S+(?:\r\s*\S*)*|\s+")
 # Characters that Python counts as white space and the vocabularies' own rules don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # The fast encoder gives up on longer runs of white space.
@@ -145,8 +145,9 @@ class TokenizerPair:
 
     @cached_property
     def splits_at_space(self) -> bool:
-        """Whether no piece of B holds white space after another character, as it is usual."""
-        return not any(not x[0].isspace() and x[0] != "▁" and (x[1].isspace() or x[1] == "▁") for x in self._b_inside)
+        """Whether no piece of B holds white space other than a carriage return after another character, as is usual."""
+        blank = lambda c: c == "▁" or c.isspace()
+        return not any(not blank(x[0]) and blank(x[1]) and x[1] != "\r" for x in self._b_inside)
 
     @cached_property
     def _a_inside(self) -> np.ndarray:

@@ -73,7 +73,8 @@ def plain_alignment(texts):
 def test_alignment_equals_original_tokenizers_however_texts_are_cut(spark, part_chars):
     unspaced = "".join(chr(0x4E00 + int(k)) for k in RNG.integers(0, 3000, 900))
     texts = [None, "", "a", " ", "\n\n  x \t y", "▁ gives other bytes", "<|endoftext|></s> we'll it's", "mixed 中文 é \U0001F600 " * 9,
-             unspaced, " " * 4000 + "x", "ab'cd e1f2 !! " * 60, "same text", "same text", "\0a b"]
+             unspaced, " " * 4000 + "x", "ab'cd e1f2 !! " * 60, "same text", "same text", "\0a b",
+             "a line;\r\n next);\r\r \r\tx\r", "parts\x1c \x1fof ! \x1e data", "wide\u3000 \u2003 \xa0spaces\x85 \v\f."]
     pair = TokenizerPair.from_folder()
     aligned = align_tokens(documents(spark, texts), pair, Workspace(spark, "test"), part_chars)
     assert sorted(map(tuple, alignment_summary(aligned, pair).collect())) == plain_alignment(texts)
