@@ -27,16 +27,35 @@ def ingest(spark: SparkSession, reviews: DataFrame, products: DataFrame, target:
     """
     review_report = land_reviews(spark, reviews, target)
     product_report = land_products(spark, products, target)
-    review_cats = [r["category_name"] for r in review_report.collect()]
-    product_cats = [r["category_name"] for r in product_report.collect()]
-    core_r = C.standardize_reviews(L.read_raw(spark, target, "review", review_cats))
-    core_p = C.core_products(L.read_raw(spark, target, "meta", product_cats))
-    L.write_versioned(spark, core_r.select(*C.CORE_REVIEW_COLUMNS), target, "core_reviews", ["review_month"])
-    L.write_versioned(spark, core_p.select(*C.CORE_PRODUCT_COLUMNS), target, "core_products")
+    build_core_tables(spark, target, [r["category_name"] for r in review_report.collect()],
+                      [r["category_name"] for r in product_report.collect()])
     counts = [(name, L.read_versioned(spark, target, name).count()) for name in ("core_reviews", "core_products")]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def build_core_tables(spark: SparkSession, target: str, review_categories: list[str], product_categories: list[str]) -> None:
+    """Replace both core tables by what the raw tables of these categories hold."""
+    core_r = C.standardize_reviews(L.read_raw(spark, target, "review", review_categories))
+    core_p = C.core_products(L.read_raw(spark, target, "meta", product_categories))
+    L.write_versioned(spark, core_r.select(*C.CORE_REVIEW_COLUMNS), target, "core_reviews", ["review_month"],
+                      ["category_name", "parent_asin", "asin"])
+    L.write_versioned(spark, core_p.select(*C.CORE_PRODUCT_COLUMNS), target, "core_products",
+                      cluster_by=["category_name", "parent_asin"])
+
+
+def ingest_json_files(spark: SparkSession, reviews: dict[str, str], products: dict[str, str], target: str) -> DataFrame:
+    """Build both core tables from JSON Lines files and return the core reviews.
+
+    ``reviews`` and ``products`` give one file (or folder of parts) per category. Each file replaces its category's raw
+    table whole. A file that fails to load stops the job before the core tables change, and a rerun starts over with it.
+    """
+    for entity, files in (("review", reviews), ("meta", products)):
+        for category, path in sorted(files.items()):
+            L.land_json_file(spark, path, target, entity, category)
+    build_core_tables(spark, target, sorted(reviews), sorted(products))
+    return L.read_versioned(spark, target, "core_reviews").select(*C.CORE_REVIEW_COLUMNS)
+
+
 def merge_products(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert standardised catalogue lines into the product table on (category, product id).
 

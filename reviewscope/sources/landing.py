@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from reviewscope.sources.json_lines import absent_fields, read_json_lines
+
 REVIEW_SCHEMA = StructType([
     StructField("asin", StringType()), StructField("parent_asin", StringType()),
     StructField("user_id", StringType()), StructField("rating", DoubleType()),
@@ -48,17 +52,6 @@ REQUIRED = {
 SCHEMAS = {"review": REVIEW_SCHEMA, "meta": PRODUCT_SCHEMA}
 
 
-def read_reviews_json(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Review JSON Lines; the declared schema by default, inference on request."""
-    r = spark.read if infer else spark.read.schema(REVIEW_SCHEMA)
-    return r.json(path)
-
-
-def read_products_json(spark: SparkSession, path: str) -> DataFrame:
-    """Catalogue JSON Lines with the fixed schema; unknown fields are ignored."""
-    return spark.read.schema(PRODUCT_SCHEMA).json(path)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -75,8 +68,9 @@ def is_landed(spark: SparkSession, root: str, name: str) -> bool:
     return exists(spark, f"{root.rstrip('/')}/{name}/_committed")
 
 
-def raw_table_name(entity: str, category: str) -> str:
-    return f"{entity}_{category}_raw"
+def raw_table_name(entity: str, category: str | None) -> str:
+    """The raw table of a category; a slash in its name doesn't start a new folder."""
+    return f"{entity}_{str(category).replace('%', '%25').replace('/', '%2F')}_raw"
 
 
 def validate_raw(spark: SparkSession, path: str, required: list[str]) -> int:
@@ -94,29 +88,62 @@ def validate_raw(spark: SparkSession, path: str, required: list[str]) -> int:
 def land_raw(spark: SparkSession, lines: DataFrame, root: str, entity: str, overwrite: bool = False) -> DataFrame:
     """Land each category's lines as one raw table with the entity's declared schema.
 
-    ``lines`` holds every landed line with its ``category_name``. Categories
-    whose raw table is already landed are skipped unless ``overwrite``.
-    Returns one row per category: row_count (input lines) and status.
+    ``lines`` holds every landed line with its ``category_name``. Categories whose raw table is already landed are
+    skipped unless ``overwrite``. All others are written in one pass over the lines, partitioned by table, and each
+    partition then becomes the new version of its table. Returns one row per category: row_count (input lines), status.
     """
-    schema = SCHEMAS[entity]
-    typed = lines.select("category_name", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    counts = {r["category_name"]: r["n"] for r in
-              typed.groupBy("category_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    missing = [c for c in REQUIRED[entity] if c not in lines.columns]
+    if missing:
+        raise ValueError(f"{entity} lines lack required columns {missing}")
+    typed = lines.select(F.coalesce("category_name", F.lit("None")).alias("_category"), *[
+        (F.col(f.name) if f.name in lines.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in SCHEMAS[entity].fields])
+    counts, skipped = {}, set()
+    if not overwrite and exists(spark, root):
+        counts = {r["_category"]: r["count"] for r in typed.groupBy("_category").count().collect()}
+        skipped = {c for c in counts if is_landed(spark, root, raw_table_name(entity, c))}
+        typed = typed.where(~F.col("_category").isin(list(skipped)))
+    fresh = {}
+    if not counts or counts.keys() - skipped:
+        staging = f"{root.rstrip('/')}/_staged/{uuid.uuid4().hex}"
+        typed.hint("rebalance", "_category").write.partitionBy("_category").parquet(staging)
+        fs, folder = _fs(spark, staging)
+        fresh = {unquote(st.getPath().getName().partition("=")[2]): st.getPath().toString()
+                 for st in fs.listStatus(folder) if st.isDirectory()}
     report = []
-    for cat in sorted(counts, key=lambda c: (c is None, c)):
-        name = raw_table_name(entity, cat)
-        if is_landed(spark, root, name) and not overwrite:
-            status = "skipped"
+    for category in sorted(skipped | fresh.keys()):
+        name = raw_table_name(entity, category)
+        if category in fresh:
+            n = validate_raw(spark, fresh[category], REQUIRED[entity])
+            adopt_version(spark, fresh[category], root, name)
         else:
-            part = typed.where(F.col("category_name") == cat) if cat is not None \
-                else typed.where(F.col("category_name").isNull())
-            write_versioned(spark, part.drop("category_name"), root, name)
-            status = "loaded"
-        validate_raw(spark, current_version(spark, root, name), REQUIRED[entity])
-        report.append((cat, int(counts[cat]), status))
+            n = counts[category]
+            validate_raw(spark, current_version(spark, root, name), REQUIRED[entity])
+        report.append((None if category == "None" else category, int(n), "loaded" if category in fresh else "skipped"))
     return spark.createDataFrame(report, "category_name string, row_count bigint, status string")
 
 
+def land_json_file(spark: SparkSession, path: str, root: str, entity: str, category: str) -> int:
+    """Replace the category's raw table by the lines of one JSON Lines file; returns their number.
+
+    Fails, and leaves the earlier table as it was, if a line isn't a JSON object, if there is no line, or if no line
+    names a required field.
+    """
+    def check(written: str) -> None:
+        table = spark.read.parquet(written)
+        filled = table.agg(F.count(F.lit(1)).alias("_rows"), *(F.count(c).alias(c) for c in REQUIRED[entity])).first()
+        if not filled["_rows"]:
+            raise ValueError(f"{path} has no lines")
+        empty = [c for c in REQUIRED[entity] if not filled[c]]
+        missing = absent_fields(spark, path, empty) if empty else []
+        if missing:
+            raise ValueError(f"{path} lacks required fields {missing}")
+
+    name = raw_table_name(entity, category)
+    write_versioned(spark, read_json_lines(spark, path, SCHEMAS[entity]), root, name, check=check)
+    return read_versioned(spark, root, name).count()
+
+
 def read_raw(spark: SparkSession, root: str, entity: str, categories: list[str]) -> DataFrame:
     """Union of the landed raw tables, each tagged with its category."""
     parts = [read_versioned(spark, root, raw_table_name(entity, c)).withColumn("category_name", F.lit(c))
@@ -127,24 +154,47 @@ def read_raw(spark: SparkSession, root: str, entity: str, categories: list[str])
     return out
 
 
-def write_versioned(spark: SparkSession, df: DataFrame, root: str, name: str,
-                    partition_by: list[str] | None = None) -> str:
+def write_versioned(spark: SparkSession, df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
+                    cluster_by: list[str] | None = None, check: Callable[[str], None] | None = None) -> str:
     """Write a new immutable version of table ``name``, then commit it with a marker file.
 
     Versions are named by time, so the newest committed version is the
     current table. Nothing is deleted: readers switch to the new version only
-    once its marker exists, which makes the replacement atomic.
+    once its marker exists, which makes the replacement atomic. ``check`` gets
+    the written folder before that and keeps the version out by raising.
     """
-    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    base = f"{root.rstrip('/')}/{name}"
-    path = f"{base}/{version}"
+    path = new_version(root, name)
     out = df.hint("rebalance", *partition_by) if partition_by else df
+    if cluster_by:
+        out = out.sortWithinPartitions(*(partition_by or []), *cluster_by)
     w = out.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    if check:
+        check(path)
+    _commit(spark, path)
+    return path
+
+
+def new_version(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _commit(spark: SparkSession, path: str) -> None:
+    base, version = path.rsplit("/", 1)
     fs, marker = _fs(spark, f"{base}/_committed/{version}")
     fs.create(marker, False).close()
+
+
+def adopt_version(spark: SparkSession, written: str, root: str, name: str) -> str:
+    """Make a folder of table files, written under ``root`` in this run, the new version of table ``name``."""
+    path = new_version(root, name)
+    fs, target = _fs(spark, path)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_fs(spark, written)[1], target):
+        raise OSError(f"cannot move {written} to {path}")
+    _commit(spark, path)
     return path
 
 
