@@ -19,7 +19,7 @@ from reviewscope.functions.exprs import (
     ratio,
     share_where,
 )
-from reviewscope.operators.stats import discrete_percentiles
+from reviewscope.operators.stats import dense_ranks, discrete_percentiles
 
 BAND_PERCENTS = {"p25": 25, "p50": 50, "p75": 75, "p95": 95}
 
@@ -136,13 +136,10 @@ def risk_score() -> F.Column:
 def risk_ranking(eligibility: DataFrame) -> DataFrame:
     """Dense rank of eligible products by risk score (rounded to 12 places), then review count."""
     e = eligibility.where(F.col("is_product_analysis_eligible")).withColumn("product_risk_score", risk_score())
-    w = Window.partitionBy("category_name").orderBy(
-        F.round("product_risk_score", 12).desc(), F.col("review_count").desc()
-    )
-    return e.select(
+    ranked = dense_ranks(e, ["category_name"], F.round("product_risk_score", 12), F.col("review_count"), "category_risk_rank")
+    return ranked.select(
         "category_name", "parent_asin", "review_count", "low_rating_ratio", "one_star_ratio",
-        "helpful_vote_presence_ratio", "long_review_ratio", "average_rating", "product_risk_score",
-        F.dense_rank().over(w).cast("int").alias("category_risk_rank"),
+        "helpful_vote_presence_ratio", "long_review_ratio", "average_rating", "product_risk_score", "category_risk_rank",
     )
 
 

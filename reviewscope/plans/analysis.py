@@ -105,7 +105,7 @@ def profile_price_distribution(spark: SparkSession, root: str) -> DataFrame:
 # -- analysis base ---------------------------------------------------------------
 def reviews_analysis_base(spark: SparkSession, root: str) -> DataFrame:
     s = stages(spark, root)
-    return s.materialize(s.reviews_base, "reviews_analysis_base", ["review_month"])
+    return s.materialize(s.reviews_base, "reviews_analysis_base")
 
 
 def products_analysis_base(spark: SparkSession, root: str) -> DataFrame:
@@ -116,12 +116,12 @@ def products_analysis_base(spark: SparkSession, root: str) -> DataFrame:
 def review_product_analysis_base(spark: SparkSession, root: str) -> DataFrame:
     """Write every stage from the core tables to the joined base, and return the joined base."""
     s = stages(spark, root)
-    s.materialize(s.core_reviews, "core_reviews", ["review_month"])
+    s.materialize(s.core_reviews, "core_reviews")
     s.materialize(s.core_products, "core_products")
     s.materialize(s.filtered_products, "filtered_category_products")
-    s.materialize(s.filtered_reviews, "filtered_category_reviews", ["review_month"])
+    s.materialize(s.filtered_reviews, "filtered_category_reviews")
     s.materialize(s.price_distribution, "profile_price_distribution")
-    s.materialize(s.reviews_base, "reviews_analysis_base", ["review_month"])
+    s.materialize(s.reviews_base, "reviews_analysis_base")
     s.materialize(s.products_base, "products_analysis_base")
     return s.analysis_base
 

@@ -10,6 +10,7 @@ most reports, and the documents feed every text job).
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import cached_property
 
@@ -22,8 +23,8 @@ from reviewscope.operators import catalog as C
 from reviewscope.operators import priority as PR
 from reviewscope.operators import profile as P
 from reviewscope.operators import signals as M
-from reviewscope.sources.sinks import write_table
-from reviewscope.sources.tables import SOURCE_TABLES, fresh_folder, read_table
+from reviewscope.sources.landing import current_version, is_landed, write_versioned
+from reviewscope.sources.tables import SOURCE_TABLES, read_table, storage_root
 
 
 class ReviewStages:
@@ -74,28 +75,33 @@ class ReviewStages:
         return cache[key]
 
     # -- lineage cuts ------------------------------------------------------
+    def finished(self, name: str) -> str | None:
+        """Where the finished stage ``name`` is stored, by this session or an earlier one; None if it isn't."""
+        key = (self.stage_root, self.table_prefix + name)
+        if key not in _FINISHED and is_landed(self.spark, *key):
+            _FINISHED[key] = current_version(self.spark, *key)
+        return _FINISHED.get(key)
+
     def materialize(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                     cluster_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` under the stage folder and return the re-read table.
+        """Store ``df`` in the stage folder, unless it is there already, and return the stored table.
 
         Without a stage folder the plan is returned unchanged (lazy). A table
-        without rows reads back with its columns.
+        without rows reads back with its columns. A stage whose writing broke
+        off has no committed version and is written again.
         """
         if self.stage_root is None:
             return df
-        name = self.table_prefix + name
-        path = os.path.join(self.stage_root, name)
-        written = _WRITTEN.setdefault(self.stage_root, set())
-        if name not in written:
-            write_table(df, path, partition_by, cluster_by)
-            written.add(name)
-        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        partition_by, cluster_by = (partition_by, cluster_by) if partition_by or cluster_by else LAYOUT.get(name, (None, None))
+        if not self.finished(name):
+            _FINISHED[self.stage_root, self.table_prefix + name] = write_versioned(
+                self.spark, df, self.stage_root, self.table_prefix + name, partition_by, cluster_by)
+        return self.spark.read.schema(df.schema).parquet(self.finished(name)).select(*df.columns)
 
     def stored(self, name: str, build) -> DataFrame:
-        """The stage ``name``, built only if no job of this session wrote it (for stages that fit a model)."""
-        full_name = self.table_prefix + name
-        if full_name in _WRITTEN.get(self.stage_root, ()):
-            return self.spark.read.parquet(os.path.join(self.stage_root, full_name))
+        """The stage ``name``, built only if it isn't stored (for stages that fit a model)."""
+        if self.stage_root is not None and self.finished(name):
+            return self.spark.read.parquet(self.finished(name))
         return self.materialize(build(), name)
 
     # -- catalogue ---------------------------------------------------------
@@ -108,8 +114,7 @@ class ReviewStages:
     # instead of re-running the dedupe, the policy filter and the semi-join.
     @cached_property
     def core_products(self) -> DataFrame:
-        return self.materialize(C.core_products(self.product_raw), "core_products", None,
-                                ["category_name", "parent_asin"])
+        return self.materialize(C.core_products(self.product_raw), "core_products")
 
     @cached_property
     def filtered_products(self) -> DataFrame:
@@ -119,8 +124,7 @@ class ReviewStages:
     @cached_property
     def filtered_reviews(self) -> DataFrame:
         return self.materialize(C.restrict_reviews(self.core_reviews, self.filtered_products),
-                                "filtered_category_reviews", ["review_month"],
-                                ["category_name", "parent_asin", "asin"])
+                                "filtered_category_reviews")
 
     @cached_property
     def price_distribution(self) -> DataFrame:
@@ -133,12 +137,12 @@ class ReviewStages:
         if self.stage_root is None:
             return B.reviews_analysis_base(reviews)
         # The stored file and row position identify each filtered review stably across reruns.
-        stored = self.spark.read.parquet(os.path.join(self.stage_root, "filtered_category_reviews"))
+        stored = self.spark.read.parquet(self.finished("filtered_category_reviews"))
         with_id = stored.select(*reviews.columns, F.struct(
             F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
         ).alias("_row_id"))
         return self.materialize(B.reviews_analysis_base(with_id, row_id="_row_id", store=self.materialize),
-                                "reviews_analysis_base", ["review_month"])
+                                "reviews_analysis_base")
 
     @cached_property
     def products_base(self) -> DataFrame:
@@ -147,7 +151,7 @@ class ReviewStages:
     @cached_property
     def analysis_base(self) -> DataFrame:
         joined = B.enrich_reviews(self.reviews_base, self.products_base)
-        return self.materialize(joined, "review_product_analysis_base", ["review_month"])
+        return self.materialize(joined, "review_product_analysis_base")
 
     def scope(self, kind: str) -> DataFrame:
         return B.scope(self.analysis_base, kind)
@@ -254,9 +258,21 @@ class ReviewStages:
                                 "category_feedback_trends")
 
 
-# Stage folders already filled in this process, and the stage names written to each.
-_WRITTEN: dict[str, set[str]] = {}
-_SHARED: dict[tuple, str] = {}
+# Partition and clustering columns of the large stages, whichever job writes them first.
+BY_PRODUCT = ["category_name", "parent_asin", "asin"]
+LAYOUT = {
+    "core_reviews": (["review_month"], BY_PRODUCT),
+    "core_products": (None, BY_PRODUCT[:2]),
+    "filtered_category_reviews": (["review_month"], BY_PRODUCT),
+    "reviews_analysis_base": (["review_month"], None),
+    "review_product_analysis_base": (["review_month"], None),
+}
+
+# Raise this when the rules of a stage change, so that tables stored before aren't used any more.
+STAGE_RULES = 1
+
+# Where finished stages are stored: (stage folder, name) -> path, as far as this process knows.
+_FINISHED: dict[tuple[str, str], str] = {}
 
 
 def _source_fingerprint(spark: SparkSession, root: str) -> tuple:
@@ -274,20 +290,17 @@ def _source_fingerprint(spark: SparkSession, root: str) -> tuple:
 
 
 def shared_stage_folder(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> str:
-    """One stage folder per (session, source tables, settings) for the life of the process.
+    """One stage folder per source tables, settings and stage rules, the same in every session.
 
-    Stage tables are pure functions of the sources and the settings, so every
-    query of one session reads the stages that an earlier query wrote instead
-    of computing them again.
+    Stage tables are pure functions of these, so a query reads the stages that
+    an earlier query wrote, also in a session before, instead of computing
+    them again. Changed source files or settings lead to another folder.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root,
-           repr(settings), _source_fingerprint(spark, root))
-    if key not in _SHARED:
-        _SHARED[key] = fresh_folder(spark, "stages")
-    return _SHARED[key]
+    key = (os.path.abspath(root) if "://" not in root else root, settings, _source_fingerprint(spark, root), STAGE_RULES)
+    return f"{storage_root(spark).rstrip('/')}/stages-{hashlib.sha256(repr(key).encode()).hexdigest()[:24]}"
 
 
 def stages_for_run(spark: SparkSession, root: str, label: str = "stages",
                    settings: Settings = DEFAULT) -> ReviewStages:
-    """Stages whose large intermediates are written to the session's shared stage folder."""
+    """Stages whose large intermediates are kept in the shared stage folder."""
     return ReviewStages(spark, root, settings, stage_root=shared_stage_folder(spark, root, settings))

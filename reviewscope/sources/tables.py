@@ -43,6 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def storage_root(spark: SparkSession) -> str:
+    """The folder for tables that outlive a session: ``spark.checkpoint.dir`` itself.
+
+    Spark gives each session its own folder below it, which is all there is if a session set its folder in code.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared working folder, for one run's outputs."""
     root = checkpoint_root(spark)
