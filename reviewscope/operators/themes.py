@@ -1,14 +1,17 @@
 """Rule-based issue themes: review units, rule matching, document themes,
 validation samples and the theme report tables.
 
-Rules come from a ten-row policy table and compile to one whole-word regex
-alternation per term list, so matching is a projection over review units
-with no join. Title tests run once per document, before reviews are exploded.
+Rules come from a ten-row policy table. The phrases of all rules compile to one
+pattern that shares their common beginnings, so a text is searched once, and
+each rule then looks at the few phrases found. Matching is a projection over
+review units with no join.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,17 +32,35 @@ def title_text(name: Column) -> Column:
     return F.regexp_replace(F.lower(F.coalesce(name, F.lit(""))), "[^a-z0-9]+", " ")
 
 
-def term_pattern(terms: list[str]) -> str | None:
-    """Whole-word alternation: each term's words must appear consecutively as whole words."""
-    alts = [r"\s".join(re.escape(w) for w in t.split()) for t in terms if t and t.split()]
-    if not alts:
-        return None
-    return r"(?<!\S)(?:" + "|".join(alts) + r")(?!\S)"
+def phrases_of(terms: Iterable[str | None]) -> set[str]:
+    """The terms with single spaces between their words; empty ones are none."""
+    return {" ".join(t.split()) for t in terms if t and t.split()}
 
 
-def hits(text: Column, terms: list[str]) -> Column:
-    p = term_pattern(terms)
-    return F.lit(False) if p is None else F.coalesce(text.rlike(p), F.lit(False))
+def _endings(phrases: set[str]) -> str:
+    """A pattern for the longest of ``phrases`` that stands at a place and ends with a whole word."""
+    following: dict[str, set[str]] = {}
+    for p in phrases - {""}:
+        following.setdefault(p[0], set()).add(p[1:])
+    options = [(r"\s" if c == " " else re.escape(c)) + _endings(rest) for c, rest in sorted(following.items())]
+    if "" in phrases:
+        options.append(r"(?!\S)")
+    return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
+
+
+def phrases_in(text: Column, phrases: set[str]) -> Column:
+    """The longest phrase from each word of ``text`` on, each once, from one search."""
+    if not phrases:
+        return F.array().cast("array<string>")
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"(?<!\S)(?=({_endings(phrases)}))"), F.lit(1))
+    return F.array_distinct(F.transform(found, lambda p: F.translate(p, "\t\n\x0b\f\r", " " * 5)))
+
+
+def holds_term(found: Column, phrases: set[str], terms: list[str]) -> Column:
+    """Whether one of ``terms`` was in the text that ``found`` comes from: it begins one of the phrases found."""
+    wanted = phrases_of(terms)
+    telling = sorted(p for p in phrases if any(p == t or p.startswith(f"{t} ") for t in wanted))
+    return F.arrays_overlap(found, _str_array(telling)) if telling else F.lit(False)
 
 
 def review_units(clipped: DataFrame, views: DataFrame, docs: DataFrame, lex: Lexicon) -> DataFrame:
@@ -63,14 +84,15 @@ HIT_FIELDS = ["title_hit", "review_hit", "failure_hit", "exclude_hit", "object_g
 
 def match_themes(units: DataFrame, rules: list[ThemeRule]) -> DataFrame:
     """Per review unit: the five hit flags and the match of every rule, matched themes and primary theme."""
-    title = title_text(F.col("product_display_name"))
-    review = F.col("review_text")
+    phrases = phrases_of(t for r in rules for t in (*r.title_terms, *r.review_terms, *r.failure_terms, *r.exclude_terms))
+    units = units.withColumn("_in_title", phrases_in(title_text(F.col("product_display_name")), phrases)) \
+        .withColumn("_in_review", phrases_in(F.col("review_text"), phrases))
     flags = []
     for r in rules:
-        th = hits(title, r.title_terms)
-        rh = hits(review, r.review_terms)
-        fh = hits(review, r.failure_terms)
-        eh = hits(title, r.exclude_terms) | hits(review, r.exclude_terms)
+        th = holds_term(F.col("_in_title"), phrases, r.title_terms)
+        rh = holds_term(F.col("_in_review"), phrases, r.review_terms)
+        fh = holds_term(F.col("_in_review"), phrases, r.failure_terms)
+        eh = holds_term(F.col("_in_title"), phrases, r.exclude_terms) | holds_term(F.col("_in_review"), phrases, r.exclude_terms)
         gate = th | (F.lit(False) if r.title_only else rh)
         flags.append(F.struct(
             F.lit(r.bucket_name).alias("bucket_name"), th.alias("title_hit"), rh.alias("review_hit"),
@@ -81,7 +103,7 @@ def match_themes(units: DataFrame, rules: list[ThemeRule]) -> DataFrame:
         "array<struct<bucket_name:string,title_hit:boolean,review_hit:boolean,failure_hit:boolean,"
         "exclude_hit:boolean,object_gate:boolean,matched:boolean>>"))
     matched = F.transform(F.filter("theme_hits", lambda h: h["matched"]), lambda h: h["bucket_name"])
-    m = m.withColumn("matched_buckets", matched)
+    m = m.withColumn("matched_buckets", matched).drop("_in_title", "_in_review")
     primary = F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: (r.match_rank, r.bucket_name), reverse=True):
         primary = F.when(F.array_contains("matched_buckets", r.bucket_name), F.lit(r.bucket_name)).otherwise(primary)
@@ -242,6 +264,40 @@ def theme_precision(labels: DataFrame, rules_df: DataFrame) -> DataFrame:
                     decision.alias("decision"), "invalid_by_error_type")
 
 
+def rule_errors(labels: DataFrame, rules_df: DataFrame, rules: list[ThemeRule], reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Which words of each theme's rule come with false matches: per theme and term, judged labels and their precision.
+
+    A label holds a term if a review that it points at does, or for title terms the title of that review's product.
+    Returns a row for every term, with the theme's precision among the labels without it.
+    """
+    judged = _verdict(labels, "positive").select("label_id", strip_ws("bucket_name").alias("bucket_name"), "_v",
+                                                 "parent_asin", "user_id", F.col("review_timestamp").alias("timestamp"))
+    titles = products.select("category_name", "parent_asin", "product_title")
+    phrases = phrases_of(t for r in rules for t in (*r.title_terms, *r.review_terms, *r.failure_terms))
+    found = judged.join(reviews.select("category_name", "parent_asin", "user_id", "timestamp", "text"),
+                        ["parent_asin", "user_id", "timestamp"]).join(titles, ["category_name", "parent_asin"], "left") \
+        .select("label_id", "bucket_name", "_v", phrases_in(title_text(F.col("product_title")), phrases).alias("_title"),
+                phrases_in(title_text(F.col("text")), phrases).alias("_text"))
+    per_label = found.groupBy("label_id", "bucket_name", "_v").agg(
+        *(F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("_title", "_text")))
+    kinds = {"title": "title_terms", "review": "review_terms", "failure": "failure_terms"}
+    terms = reduce(DataFrame.unionByName, [rules_df.select(
+        "bucket_name", F.lit(kind).alias("term_kind"), F.explode(F.array_distinct(column)).alias("term"))
+        for kind, column in kinds.items()])
+    # A term was in the text if it begins a phrase found there. The rules are few and bound this join.
+    place = F.when(F.col("term_kind") == "title", F.col("_title")).otherwise(F.col("_text"))
+    term = F.array_join(F.filter(F.split("term", r"\s+"), lambda w: w != ""), " ")
+    holds = F.exists(place, lambda p: (p == term) | p.startswith(F.concat(term, F.lit(" "))))
+    counts = terms.join(per_label, "bucket_name", "left").withColumn("_holds", F.coalesce(holds, F.lit(False))) \
+        .groupBy("bucket_name", "term_kind", "term").agg(
+            F.count_if("_holds").alias("label_count"), F.count_if(F.col("_holds") & ~F.col("_v")).alias("invalid_count"),
+            F.count_if(~F.col("_holds") & F.col("label_id").isNotNull()).alias("_others"),
+            F.count_if(~F.col("_holds") & F.col("_v")).alias("_valid_others"))
+    return counts.select("bucket_name", "term_kind", "term", "label_count", "invalid_count",
+                         (1 - F.try_divide("invalid_count", "label_count")).alias("precision"),
+                         F.try_divide("_valid_others", "_others").alias("precision_without"))
+
+
 def missed_rate(labels: DataFrame) -> DataFrame:
     v = _verdict(labels, "missed")
     agg = v.groupBy("cohort_role").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reviewscope.functions.exprs import PRICE_BANDS, PRIORITY_LEVELS, lift
 from reviewscope.operators.lexicon import Lexicon
 from reviewscope.operators.stats import with_scalars
+from reviewscope.operators.text import BOUNDARY, split_tokens
 
 ROLE_D = "Topic modeling target"
 ROLE_S = "Comparison baseline"
@@ -59,6 +60,30 @@ def representative_documents(assigned: DataFrame, docs: DataFrame, n: int = 5, p
                     "topic_strength", F.substring("aggregated_text", 1, preview).alias("text_preview"))
 
 
+def topic_profiles(assigned: DataFrame, top_terms: DataFrame, view: DataFrame, shown: int = 5, preview: int = 600) -> DataFrame:
+    """What each topic with documents is about, per role: heaviest terms, sizes and means, and its strongest documents.
+
+    ``top_terms`` are the topics' ranked terms, and ``view`` holds the tokens that the topics were fitted on. The strongest
+    documents come with the first ``preview`` characters of these; of equally strong ones, lower ids come first.
+    """
+    group = ["analysis_pool_role", "dominant_topic"]
+    order = Window.partitionBy(*group).orderBy(
+        F.col("topic_strength").desc(), F.col("document_id").try_cast("bigint"), "document_id")
+    words = F.filter(split_tokens(F.col("view_text")), lambda t: t != BOUNDARY)
+    texts = view.select("document_id", F.substring(F.array_join(words, " "), 1, preview).alias("_text"))
+    best = assigned.select(*group, "topic_strength", "document_id").withColumn("_place", F.row_number().over(order)) \
+        .where(F.col("_place") <= shown).join(texts, "document_id", "left") \
+        .groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("_place", "document_id", "_text"))).alias("_best"))
+    terms = top_terms.groupBy(F.col("topic").alias("dominant_topic")) \
+        .agg(F.array_sort(F.collect_list(F.struct("term_rank", "term"))).alias("_terms"))
+    return topic_summary(assigned).join(best, group).join(terms, "dominant_topic", "left").select(
+        "analysis_pool_role", F.col("dominant_topic").alias("topic"),
+        F.coalesce(F.col("_terms.term"), F.array().cast("array<string>")).alias("top_terms"), "document_count", "review_count",
+        "mean_strength", "median_strength", "mean_rating", "mean_helpful_vote",
+        F.col("_best.document_id").alias("representative_documents"),
+        F.transform("_best._text", lambda t: F.coalesce(t, F.lit(""))).alias("text_previews"))
+
+
 def topic_overlap(top_terms: DataFrame) -> DataFrame:
     """Jaccard similarity of each topic's listed terms with every other topic (k x k, k bounded)."""
     sets = top_terms.groupBy("topic").agg(F.collect_set("term").alias("s"))

@@ -7,6 +7,8 @@ to the library defaults; pass ``settings`` to run on other thresholds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -344,6 +346,12 @@ def theme_tables(s: CorpusStages) -> dict[str, DataFrame]:
     }
 
 
+def theme_rule_errors(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Words of the theme rules with the false matches that they bring, from the hand-filled labels."""
+    s = stages(spark, root, settings)
+    return K.rule_errors(s.theme_label, s.theme_rule, s.rules, s.review_raw, s.core_products)
+
+
 def publish_theme_tables(spark: SparkSession, root: str, settings: Settings = DEFAULT,
                          target: str | None = None) -> DataFrame:
     """Tag themes end to end, replace the ten tables in the folder ``target``, and report their row counts."""
@@ -502,3 +510,11 @@ def compare_views(spark: SparkSession, root: str, settings: Settings = DEFAULT)
 def topic_analysis(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The topic study end to end on cleaned segment documents: one scorecard row per (view, topic)."""
     return _scorecards(study(spark, root, settings))
+
+
+def topic_view_profiles(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Terms, sizes and strongest documents of every topic in the broad, root-cause and product-cause views."""
+    s = study(spark, root, settings)
+    profiles = [TP.topic_profiles(s.assigned(v), s.top_terms(v), s.view(v)).select(F.lit(v).alias("view"), "*") for v in VIEWS]
+    return reduce(DataFrame.unionByName, profiles) \
+        .withColumn("representative_documents", F.col("representative_documents").cast("array<bigint>"))
