@@ -26,6 +26,9 @@ CONTENT_NAMES = ("article", "main", "content", "post", "entry", "story", "body-t
 OTHER_NAMES = ("nav", "header", "footer", "aside", "form", "button", "menu", "sidebar", "notice", "cookie", "ad", "ads",
                "advert", "banner", "promo", "comment", "comments", "reply", "related", "share", "social", "breadcrumb",
                "subscribe", "newsletter", "copyright")
+# What can stand around the text inside a container of either kind, so that a list or table says nothing by itself.
+INNER_TAGS = (("p",), ("ul", "li"), ("ol", "li"), ("table", "tr", "td"), ("blockquote", "p"), ("pre",), ("dl", "dd"), ("div",),
+              ("section", "p"), ("figure", "figcaption"))
 PATH_SLOTS, WORD_SLOTS = 512, 64
 INPUTS = PATH_SLOTS + WORD_SLOTS
 
@@ -143,9 +146,10 @@ class BlockInputs:
 
 @dataclass(frozen=True)
 class LabellerSettings:
-    """``pages`` bounds the sample of pages that the network is taught on."""
+    """``pages`` bounds the sample of pages that the network is taught on, ``stretch`` the blocks of a page in one step."""
 
     pages: int = 300
+    stretch: int = 100
     hidden: int = 12
     steps: int = 300
     batch: int = 24
@@ -240,21 +244,40 @@ class Labeller:
         return out
 
 
-def _varied(blocks: list, rng: np.random.Generator) -> list:
-    """A page with its containers renamed and other blocks set between its paragraphs, to teach every known name."""
+def _varied(blocks: list, rng: np.random.Generator) -> tuple[list, list[bool]]:
+    """A page with its containers renamed or unnamed and other blocks set between its paragraphs, with its labels.
+
+    Runs of main text are put into lists, tables and quotes. Some pages lose the names of their main container, so that
+    the network also learns what main text is like without them.
+    """
+    own = ("article", *CONTENT_NAMES, "div", "div", "div")[rng.integers(0, len(CONTENT_NAMES) + 4)]
+
     def renamed(path: tuple[str, ...]) -> tuple[str, ...]:
-        return tuple(own if name == "article" else name for name in path)
+        return tuple("div" if own == "div" and name in CONTENT_NAMES else own if name == "article" else name for name in path)
 
-    own = ("article", *CONTENT_NAMES)[rng.integers(0, len(CONTENT_NAMES) + 1)]
-    out = []
+    out, labels, left, inner = [], [], 0, None
     for path, text in blocks:
-        out.append((renamed(path), text))
+        content = named_content(path)
+        if not left:
+            left, inner = rng.integers(1, 9), INNER_TAGS[rng.integers(0, len(INNER_TAGS))] if rng.random() < 0.4 else None
+        left -= 1
+        out.append(((*renamed(path)[:-1], *inner) if content and inner else renamed(path), text))
+        labels.append(content)
         if rng.random() < 0.3:
             name = OTHER_NAMES[rng.integers(0, len(OTHER_NAMES))]
             source = blocks[rng.integers(0, len(blocks))][1]
             inside = renamed(path)[:-1] if rng.random() < 0.5 else ("html", "body")
             out.append(((*inside, name, ("p", "div", "li", "span")[rng.integers(0, 4)]), source))
-    return out
+            labels.append(False)
+    return out, labels
+
+
+def _stretch(page: list, most: int, rng: np.random.Generator) -> list:
+    """The page, or ``most`` of its blocks in a row; every second time these are its last ones."""
+    if len(page) <= most:
+        return page
+    start = len(page) - most if rng.random() < 0.5 else rng.integers(0, len(page) - most)
+    return page[start:start + most]
 
 
 def fit_labeller(pages: list[list], s: LabellerSettings) -> Labeller:
@@ -266,10 +289,10 @@ def fit_labeller(pages: list[list], s: LabellerSettings) -> Labeller:
     first = {k: np.zeros_like(v) for k, v in model.w.items()}
     second = {k: np.zeros_like(v) for k, v in model.w.items()}
     for step in range(1, s.steps + 1):
-        chosen = [pages[i][:100] for i in rng.integers(0, len(pages), s.batch)]
-        chosen = [_varied(p, rng) if rng.random() < 0.7 else p for p in chosen]
-        labels = np.array([named_content(path) for p in chosen for path, _ in p], np.float32)
-        for k, g in model.gradients([inputs(p) for p in chosen], labels).items():
+        chosen = [_stretch(pages[i], s.stretch, rng) for i in rng.integers(0, len(pages), s.batch)]
+        taught = [_varied(p, rng) if rng.random() < 0.7 else (p, [named_content(path) for path, _ in p]) for p in chosen]
+        labels = np.array([label for _, own in taught for label in own], np.float32)
+        for k, g in model.gradients([inputs(p) for p, _ in taught], labels).items():
             first[k] = 0.9 * first[k] + 0.1 * g
             second[k] = 0.99 * second[k] + 0.01 * g * g
             model.w[k] -= s.rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
@@ -315,8 +338,10 @@ def extract_text(pages: DataFrame, settings: LabellerSettings = LabellerSettings
     sample = pages.where("html is not null").select("page_id", "html") \
         .orderBy(F.xxhash64("page_id"), "page_id").limit(s.pages)
     fitted = sample.repartition(1).mapInArrow(lambda batches: _fit(batches, s), "model binary").first()
-    model = bytes(fitted["model"])
     rows = pages.select("page_id", "url", F.col("html").alias("_html"))
+    if fitted is None:  # No page has any HTML.
+        return rows.drop("_html").withColumn("text", F.lit(""))
+    model = bytes(fitted["model"])
     schema = rows.drop("_html").withColumn("text", F.lit("")).schema
     return rows.mapInArrow(lambda batches: _extract(batches, model), schema)
 

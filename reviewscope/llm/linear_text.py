@@ -69,6 +69,8 @@ def fit_weights(sample: DataFrame, fit: Callable[[Iterable[pa.RecordBatch]], tup
                                           pa.array(np.append(bias, weights[used]), pa.float64())], ["feature", "weight"])
 
     model = sample.repartition(1).mapInArrow(task, "feature long, weight double").toPandas()
+    if model.empty:  # No labelled document, and so no task.
+        return np.zeros(0, np.int64), np.zeros(0), 0.0
     feature, weight = model["feature"].to_numpy(), model["weight"].to_numpy()
     return feature[feature >= 0], weight[feature >= 0], float(weight[feature < 0][0])
 
