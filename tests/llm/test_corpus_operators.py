@@ -210,3 +210,14 @@ def test_pipeline_stages_keep_document_columns(spark, sf001):
     mixed = corpus_pipeline.run(spark, sf001)
     assert set(docs.columns) <= set(mixed.columns) and 0 < mixed.count() < docs.count()
     assert mixed.where(F.col("taken") <= 0).count() == 0
+
+
+def test_pipeline_accepts_columns_named_like_its_own(spark):
+    names = ["size", "target", "finish", "taken", "removed_words"]
+    shared = prose(60, 70)
+    docs = documents(spark, [shared + " " + prose(40, 71), prose(40, 72) + "\n" + shared, prose(80, 73)]) \
+        .select("*", *[F.lit("own").alias(n) for n in names[:4]])
+    cut = corpus_pipeline.cut_repeats(spark, docs, "")
+    assert cut.columns == docs.columns and {r["removed_words"] for r in cut.collect()} == {"x"}
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert sorted(mixed.columns) == sorted(docs.columns) and all(r["size"] >= r["taken"] / 2 > 0 for r in mixed.collect())
