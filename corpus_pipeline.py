@@ -30,12 +30,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; a document that only repeats others goes."""
-    cut = cut_repeated_passages(docs).where("removed_words = 0 or text <> ''")
+    own = docs.withColumnRenamed("removed_words", "_own_removed_words")  # The cut adds a column of this name.
+    cut = cut_repeated_passages(own).where("removed_words = 0 or text <> ''")
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         cut = cut.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text").cast(kind))
                              .otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+    return cut.select(*[F.col("_own_removed_words").alias(c) if c == "removed_words" else c for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,9 +51,12 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the mix, with the number of words to take (``taken``; above ``size``, the text is used again)."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "size", "target", "finish", "taken")
-    return docs.join(taken, "doc_id")
+    """Documents in the mix, with the number of words to take (``taken``; above ``size``, the text is used again).
+
+    Input columns named like the mix's own are replaced.
+    """
+    added = ("size", "target", "finish", "taken")
+    return docs.drop(*added).join(mix_sources(docs).where("taken > 0").select("doc_id", *added), "doc_id")
 
 
 STAGES = [
