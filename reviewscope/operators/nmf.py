@@ -13,13 +13,18 @@ The factorisation alternates two exact block steps:
 Both steps never increase the loss. H then moves a little further in the
 direction of its last step, which about halves the number of passes; a move
 that raises the loss is taken back, so the recorded loss falls monotonically.
-Each pass is one Spark job over the cached rows. Projection of
-new documents onto a fixed H uses the same exact row solver.
+Each pass is one Spark job over the cached rows, and serves all models that are
+fitted together. Projection of new documents onto a fixed H uses the same exact
+row solver.
+
+H starts from the leading singular vectors of X, found by a randomised block
+method whose passes are the same kind of job: the driver holds blocks of V rows
+and a few more than k columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -72,15 +77,23 @@ def _batch_rows(pdf: pd.DataFrame):
     return flat_idx, flat_val, row_of, len(idx)
 
 
-def _solve_rows(H: np.ndarray, flat_idx, flat_val, row_of, n_rows) -> np.ndarray:
-    k = H.shape[0]
-    G = H @ H.T
-    XHt = np.zeros((n_rows, k))
+def _times(H: np.ndarray, flat_idx, flat_val, row_of, n_rows) -> np.ndarray:
+    """X H' for a batch of sparse rows."""
+    out = np.zeros((n_rows, len(H)))
     if flat_idx.size:
         filled, starts = np.unique(row_of, return_index=True)
-        for t in range(k):
-            XHt[filled, t] = np.add.reduceat(H[t, flat_idx] * flat_val, starts)
-    return solve_batch(G, XHt)
+        for t in range(len(H)):
+            out[filled, t] = np.add.reduceat(H[t, flat_idx] * flat_val, starts)
+    return out
+
+
+def _transposed_times(W: np.ndarray, V: int, flat_idx, flat_val, row_of) -> np.ndarray:
+    """W' X for a batch of sparse rows."""
+    return np.array([np.bincount(flat_idx, weights=w[row_of] * flat_val, minlength=V) for w in W.T])
+
+
+def _solve_rows(H: np.ndarray, flat_idx, flat_val, row_of, n_rows) -> np.ndarray:
+    return solve_batch(H @ H.T, _times(H, flat_idx, flat_val, row_of, n_rows))
 
 
 def solve_batch(G: np.ndarray, XHt: np.ndarray, tol: float = 1e-10, sweeps: int = 300) -> np.ndarray:
@@ -107,28 +120,8 @@ def solve_batch(G: np.ndarray, XHt: np.ndarray, tol: float = 1e-10, sweeps: int
     return W
 
 
-STATS_SCHEMA = "part int, v array<double>"
-
-
-def _stats_fn(h_bc, k: int):
-    """Partial sums of one task: a row of W'X per topic, then W'W and the squared norm of X."""
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        H = h_bc.value
-        V = H.shape[1]
-        A = np.zeros((k, k))
-        B = np.zeros((k, V))
-        xx = 0.0
-        for pdf in batches:
-            flat_idx, flat_val, row_of, n = _batch_rows(pdf)
-            if n == 0:
-                continue
-            W = _solve_rows(H, flat_idx, flat_val, row_of, n)
-            A += W.T @ W
-            for t in range(k):
-                B[t] += np.bincount(flat_idx, weights=W[row_of, t] * flat_val, minlength=V)
-            xx += float(flat_val @ flat_val)
-        yield pd.DataFrame({"part": np.arange(k + 2, dtype=np.int32), "v": [*B, A.ravel(), np.array([xx])]})
-    return fn
+SUMS_SCHEMA = "part int, v array<double>"
+BatchSums = Callable[..., list[np.ndarray]]
 
 
 def _add_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,7 +129,51 @@ def _add_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for part, v in zip(pdf["part"], pdf["v"]):
             sums[part] = sums[part] + v if part in sums else np.array(v)
-    yield pd.DataFrame({"part": np.array(list(sums), dtype=np.int32), "v": list(sums.values())})
+    if sums:
+        yield pd.DataFrame({"part": np.array(list(sums), dtype=np.int32), "v": list(sums.values())})
+
+
+def _sum_over_rows(rows: DataFrame, shared: object, batch_sums: BatchSums) -> list[np.ndarray]:
+    """Sums over all rows of the arrays that ``batch_sums(shared, idx, val, row_of, n)`` returns for a batch.
+
+    One pass over the rows. Tasks add up their batches and Spark adds up the tasks, each array on its own.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast(shared)
+
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: list[np.ndarray] = []
+        for pdf in batches:
+            if len(pdf):
+                own = batch_sums(sent.value, *_batch_rows(pdf))
+                total = [a + b for a, b in zip(total, own)] if total else own
+        if total:
+            yield pd.DataFrame({"part": np.arange(len(total), dtype=np.int32), "v": total})
+
+    try:
+        sums = rows.mapInPandas(fn, SUMS_SCHEMA).repartition("part").mapInPandas(_add_arrays, SUMS_SCHEMA)
+        return [np.array(r["v"]) for r in sorted(sums.collect(), key=lambda r: r["part"])]
+    finally:
+        sent.unpersist()
+
+
+def _model_sums(models: list[np.ndarray], flat_idx, flat_val, row_of, n) -> list[np.ndarray]:
+    """The squared norm of X; then for each H the rows of W'X, and W'W."""
+    out = [np.array([flat_val @ flat_val])]
+    for H in models:
+        W = _solve_rows(H, flat_idx, flat_val, row_of, n)
+        out += [*_transposed_times(W, H.shape[1], flat_idx, flat_val, row_of), (W.T @ W).ravel()]
+    return out
+
+
+def _gram_sums(Q: np.ndarray, flat_idx, flat_val, row_of, n) -> list[np.ndarray]:
+    """The rows of Q X'X."""
+    return list(_transposed_times(_times(Q, flat_idx, flat_val, row_of, n), Q.shape[1], flat_idx, flat_val, row_of))
+
+
+def _sign_sums(Q: np.ndarray, flat_idx, flat_val, row_of, n) -> list[np.ndarray]:
+    """Squared norms of the positive and of the negative parts of each column of X Q'."""
+    P = _times(Q, flat_idx, flat_val, row_of, n)
+    return [(np.maximum(P, 0.0) ** 2).sum(axis=0), (np.minimum(P, 0.0) ** 2).sum(axis=0)]
 
 
 @dataclass
@@ -179,20 +216,6 @@ def vocabulary(weights: DataFrame) -> list[str]:
     return [r["term"] for r in weights.select("term").distinct().orderBy("term").collect()]
 
 
-def _pass(rows: DataFrame, H: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    spark = rows.sparkSession
-    k, V = H.shape
-    h_bc = spark.sparkContext.broadcast(H)
-    try:
-        sums = rows.mapInPandas(_stats_fn(h_bc, k), STATS_SCHEMA).repartition("part").mapInPandas(_add_arrays, STATS_SCHEMA)
-        parts = {r["part"]: np.array(r["v"]) for r in sums.collect()}
-    finally:
-        h_bc.unpersist()
-    if not parts:
-        return np.zeros((k, k)), np.zeros((k, V)), 0.0
-    return parts[k].reshape(k, k), np.array([parts[t] for t in range(k)]), float(parts[k + 1][0])
-
-
 def _hals_h(H: np.ndarray, A: np.ndarray, B: np.ndarray, sweeps: int) -> np.ndarray:
     H = H.copy()
     for _ in range(sweeps):
@@ -203,72 +226,124 @@ def _hals_h(H: np.ndarray, A: np.ndarray, B: np.ndarray, sweeps: int) -> np.ndar
     return H
 
 
-def fit_nmf(weights: DataFrame, k: int = 15, seed: int = 42, max_iter: int = 400, tol: float = 1e-4,
-            h_sweeps: int = 10) -> NMFModel:
-    """Fit H on the documents of ``weights`` (document_id, term, weight).
+def singular_start(rows: DataFrame, k: int, V: int, mean: float, seed: int, passes: int = 2, spare: int = 10) -> np.ndarray:
+    """Non-negative first H (k x V) from the k leading singular vectors of X.
 
-    Stops when the projected gradient of H, which is 0 at a stationary point,
-    has shrunk to ``tol`` of its first size, or after ``max_iter`` passes.
+    A random block of ``k + spare`` directions is multiplied by X'X ``passes`` times and made orthogonal in between.
+    Of each vector pair the positive or the negative parts are kept, whichever weigh more. Entries that stay empty get
+    small random values around ``mean``, the mean entry of X. The first rows are a start for fewer topics too.
+    """
+    rng = np.random.default_rng(seed)
+    size = min(k + spare, V)
+    Q = np.linalg.qr(rng.standard_normal((V, size)))[0].T
+    for _ in range(passes):
+        G = np.array(_sum_over_rows(rows, Q, _gram_sums))
+        values, turn = np.linalg.eigh((G @ Q.T + Q @ G.T) / 2)
+        Q = np.linalg.qr((turn[:, ::-1].T @ G).T)[0].T
+    Q = Q[:k]
+    up, down = _sum_over_rows(rows, Q, _sign_sums)
+    H = np.zeros((k, V))
+    for t, v in enumerate(Q):
+        plus, minus = np.maximum(v, 0.0), np.maximum(-v, 0.0)
+        weights = np.sqrt(up[t]) * np.linalg.norm(plus), np.sqrt(down[t]) * np.linalg.norm(minus)
+        part = plus if weights[0] >= weights[1] else minus
+        H[t] = np.sqrt(max(weights)) * part / max(np.linalg.norm(part), 1e-300)
+    return np.where(H > 0, H, mean * rng.random(H.shape))
+
+
+class _Fit:
+    """One model on its way: its H for the next pass, and what decides on the step after it."""
+
+    def __init__(self, H: np.ndarray, tol: float, h_sweeps: int):
+        self.H = self.plain = self.fitted = H
+        self.tol, self.h_sweeps = tol, h_sweeps
+        self.reach, self.done = 0.5, False
+        self.losses: list[float] = []
+
+    def step(self, A: np.ndarray, B: np.ndarray, xx: float) -> None:
+        """Take W'W, W'X and the squared norm of X for the present H, and choose the next one."""
+        loss = xx - 2.0 * float(np.sum(self.H * B)) + float(np.sum(A * (self.H @ self.H.T)))
+        if self.losses and loss > self.losses[-1] and self.H is not self.plain:
+            self.H, self.reach = self.plain, self.reach / 2  # The longer step overshot: take the plain one.
+            return
+        self.losses.append(loss)
+        self.fitted = self.H
+        slope = A @ self.H - B
+        gap = float(np.linalg.norm(np.where(self.H > 0, slope, np.minimum(slope, 0.0))))
+        self.done = gap <= self.tol * float(np.linalg.norm(B))
+        before, self.plain = self.plain, _hals_h(self.H, A, B, self.h_sweeps)
+        self.H = self.plain if len(self.losses) == 1 else np.maximum(0.0, self.plain + self.reach * (self.plain - before))
+        self.reach = min(self.reach * 1.1, 0.9)
+
+
+def fit_models(weights: DataFrame, counts: Sequence[int], seed: int = 42, max_iter: int = 400, tol: float = 1e-3,
+               h_sweeps: int = 10) -> dict[int, NMFModel]:
+    """Fit one model for each number of topics on the documents of ``weights`` (document_id, term, weight).
+
+    Every pass reads the rows once for all models that are not finished. A model is finished when the projected
+    gradient of its H, which is 0 at a stationary point, is at most ``tol`` times the size of W'X. All stop after
+    ``max_iter`` passes.
     """
     terms = vocabulary(weights)
     V = len(terms)
     if V == 0:
-        return NMFModel(np.zeros((k, 0)), [], [], 0.0)
+        return {k: NMFModel(np.zeros((k, 0)), [], [], 0.0) for k in counts}
     rows = pack_rows(weights, terms).persist()
     try:
         n_docs, total = rows.select(F.count(F.lit(1)), F.sum(F.aggregate("val", F.lit(0.0), lambda a, x: a + x))).first()
-        rng = np.random.default_rng(seed)
-        scale = np.sqrt(max(float(total or 0.0), 1e-12) / (max(n_docs, 1) * V) / k)
-        H = rng.random((k, V)) * scale
-        plain, reach = H, 0.5
-        losses: list[float] = []
-        xx = first_gap = 0.0
+        start = singular_start(rows, max(counts), V, max(total, 1e-12) / (n_docs * V), seed)
+        fits = {k: _Fit(start[:k], tol, h_sweeps) for k in counts}
+        xx = 0.0
         for _ in range(max_iter):
-            A, B, xx = _pass(rows, H)
-            loss = xx - 2.0 * float(np.sum(H * B)) + float(np.sum(A * (H @ H.T)))
-            if losses and loss > losses[-1] and H is not plain:
-                H, reach = plain, reach / 2  # The longer step overshot: take the plain one.
-                continue
-            losses.append(loss)
-            fitted = H
-            slope = A @ H - B
-            gap = float(np.linalg.norm(np.where(H > 0, slope, np.minimum(slope, 0.0))))
-            first_gap = first_gap or gap
-            if gap <= tol * first_gap:
+            todo = [f for f in fits.values() if not f.done]
+            if not todo:
                 break
-            before, plain = plain, _hals_h(H, A, B, h_sweeps)
-            H = plain if len(losses) == 1 else np.maximum(0.0, plain + reach * (plain - before))
-            reach = min(reach * 1.1, 0.9)
-        H = fitted
-        return NMFModel(H, terms, losses, xx)
+            norm, *sums = _sum_over_rows(rows, [f.H for f in todo], _model_sums)
+            xx = float(norm[0])
+            for f in todo:
+                k = len(f.H)
+                f.step(sums[k].reshape(k, k), np.array(sums[:k]), xx)
+                sums = sums[k + 1:]
+        return {k: NMFModel(f.fitted, terms, f.losses, xx) for k, f in fits.items()}
     finally:
         rows.unpersist()
 
 
-PROJECT_SCHEMA = "document_id string, topic int, weight double"
+def fit_nmf(weights: DataFrame, k: int = 15, seed: int = 42, max_iter: int = 400, tol: float = 1e-3) -> NMFModel:
+    """Fit a single model of ``k`` topics; see ``fit_models``."""
+    return fit_models(weights, [k], seed, max_iter, tol)[k]
+
+
+PROJECT_SCHEMA = "topic_count int, document_id string, topic int, weight double"
 
 
 def project(weights: DataFrame, model: NMFModel) -> DataFrame:
     """Every document's exact non-negative weights on the fixed loadings, all k topics."""
+    return project_all(weights, [model]).drop("topic_count")
+
+
+def project_all(weights: DataFrame, models: Sequence[NMFModel]) -> DataFrame:
+    """As ``project``, for models over the same terms in one pass; ``topic_count`` tells them apart."""
     spark = weights.sparkSession
-    if not model.terms:
+    terms = models[0].terms
+    if not terms:
         return spark.createDataFrame([], PROJECT_SCHEMA)
-    rows = pack_rows(weights, model.terms)
-    h_bc = spark.sparkContext.broadcast(model.H)
-    k = model.k
+    rows = pack_rows(weights, terms)
+    h_bc = spark.sparkContext.broadcast([m.H for m in models])
 
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        H = h_bc.value
         for pdf in batches:
             flat_idx, flat_val, row_of, n = _batch_rows(pdf)
             if n == 0:
                 continue
-            W = _solve_rows(H, flat_idx, flat_val, row_of, n)
-            yield pd.DataFrame({
-                "document_id": np.repeat(pdf["document_id"].to_numpy(), k),
-                "topic": np.tile(np.arange(k, dtype=np.int32), n),
-                "weight": W.ravel(),
-            })
+            for H in h_bc.value:
+                k = len(H)
+                yield pd.DataFrame({
+                    "topic_count": np.full(n * k, k, dtype=np.int32),
+                    "document_id": np.repeat(pdf["document_id"].to_numpy(), k),
+                    "topic": np.tile(np.arange(k, dtype=np.int32), n),
+                    "weight": _solve_rows(H, flat_idx, flat_val, row_of, n).ravel(),
+                })
 
     return rows.mapInPandas(fn, PROJECT_SCHEMA)
 

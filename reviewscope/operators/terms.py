@@ -2,7 +2,9 @@
 
 The document-term matrix is a long table (document_id, term, tf). N-grams are
 counted per document before any shuffle, pruned by document frequency, and
-capped by corpus frequency with a distributed top-k.
+capped by corpus frequency with a distributed top-k. An n-gram is never more
+frequent than its rarest word, so those with a rare word are left out before
+they are shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from reviewscope.operators.text import BOUNDARY, split_tokens
 ROLE_D = "Topic modeling target"
 ROLE_S = "Comparison baseline"
 TOKEN_PATTERN = "^[a-z_][a-z0-9_]{2,}$"
+WORD_BUCKETS = 1 << 20
 
 
 def top_tokens(tokens: DataFrame, k: int = 100, text_col: str = "modeling_text") -> DataFrame:
@@ -40,14 +43,38 @@ def ngram_array(tokens: Column, n: int) -> Column:
     return F.when(size >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
-def term_frequencies(views: DataFrame, n_min: int = 1, n_max: int = 2, text_col: str = "view_text") -> DataFrame:
-    """(document_id, term, n, tf): boundary tokens removed, pattern-conforming tokens kept."""
+def _word_bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS))
+
+
+def frequent_word_buckets(words: DataFrame, min_df: int) -> DataFrame:
+    """Hash buckets (``bucket``) whose words occur in at least ``min_df`` rows of the word lists ``_t``.
+
+    No word of another bucket is that frequent. There are at most ``WORD_BUCKETS`` rows, whatever the corpus.
+    """
+    own = F.array_distinct(F.transform("_t", _word_bucket))
+    return words.select(F.explode(own).alias("bucket")).groupBy("bucket").count() \
+        .where(F.col("count") >= min_df).select("bucket")
+
+
+def term_frequencies(views: DataFrame, n_min: int = 1, n_max: int = 2, text_col: str = "view_text",
+                     min_df: int = 1) -> DataFrame:
+    """(document_id, term, n, tf): boundary tokens removed, pattern-conforming tokens kept.
+
+    Terms of fewer than ``min_df`` documents may be missing; all others are complete.
+    """
     tok = F.filter(split_tokens(F.col(text_col)), lambda t: (t != BOUNDARY) & t.rlike(TOKEN_PATTERN))
     d = views.select("document_id", tok.alias("_t"))
     grams = F.array(*[F.struct(F.lit(n).alias("n"), ngram_array(F.col("_t"), n).alias("g"))
                       for n in range(n_min, n_max + 1)])
     e = d.select("document_id", F.explode(grams).alias("x")).select(
         "document_id", F.col("x.n").alias("n"), F.explode("x.g").alias("term"))
+    if min_df > 1:
+        frequent = F.broadcast(frequent_word_buckets(d, min_df))
+        e = e.withColumn("_words", F.transform(F.split("term", " "), _word_bucket))
+        for i in range(n_max):
+            # Shorter terms have no such word and are looked up by their first one again.
+            e = e.join(frequent, F.coalesce(F.get("_words", F.lit(i)), F.get("_words", F.lit(0))) == F.col("bucket"), "left_semi")
     return e.groupBy("document_id", "term", "n").agg(F.count(F.lit(1)).alias("tf"))
 
 

@@ -124,11 +124,11 @@ class CorpusStages(ReviewStages):
 
     # -- terms and topics --------------------------------------------------------------------
     def view_tf(self, view: str = "broad") -> DataFrame:
-        return V.term_frequencies(self.view(view), 1, 2)
+        return V.term_frequencies(self.view(view), 1, 2, min_df=min(self.c.ngram_min_df, self.c.tfidf_min_df))
 
     def phrase_tf(self, view: str = "broad") -> DataFrame:
         lo, hi = self.c.phrase_n
-        return V.term_frequencies(self.view(view), lo, hi)
+        return V.term_frequencies(self.view(view), lo, hi, min_df=self.c.phrase_min_df)
 
     def phrases(self, view: str = "broad") -> DataFrame:
         def count() -> DataFrame:
@@ -157,14 +157,13 @@ class CorpusStages(ReviewStages):
         return self.memo(("tfidf", view), lambda: self.materialize(
             V.apply_tfidf(self.view_tf(view), self.vocabulary(view)), f"tfidf_{view}"))
 
-    def model(self, view: str = "broad", k: int | None = None) -> NMF.NMFModel:
-        k = k or self.c.topics
+    def fit_weights(self, view: str = "broad") -> DataFrame:
+        """Term weights of the dissatisfied documents, which the topic models are fitted on."""
+        return self.tfidf(view).join(self.d_documents().select("document_id"), "document_id", "left_semi")
 
-        def fit() -> NMF.NMFModel:
-            w = self.tfidf(view).join(self.d_documents().select("document_id"), "document_id", "left_semi")
-            return NMF.fit_nmf(w, k, self.c.seed, self.c.max_iter)
-
-        return self.memo(("model", view, k), fit)
+    def model(self, view: str = "broad") -> NMF.NMFModel:
+        return self.memo(("model", view), lambda: NMF.fit_nmf(
+            self.fit_weights(view), self.c.topics, self.c.seed, self.c.max_iter))
 
     def topic_weights(self, view: str = "broad") -> DataFrame:
         return self.memo(("weights", view), lambda: self.stored(

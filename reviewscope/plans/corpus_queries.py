@@ -373,8 +373,7 @@ def nmf_topic_model(spark: SparkSession, root: str, settings: Settings = DEFAULT
     s = stages(spark, root, settings)
     model = s.model("broad")
     loadings = s.loadings("broad")
-    d = s.tfidf("broad").join(s.d_documents().select("document_id"), "document_id", "left_semi")
-    s.materialize(NMF.project(d, model), "nmf_document_weights_broad")
+    s.materialize(NMF.project(s.fit_weights(), model), "nmf_document_weights_broad")
     s.materialize(spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(model.losses)],
                                         "pass int, loss double"), "nmf_loss_broad")
     return loadings
@@ -387,26 +386,17 @@ def project_topics(spark: SparkSession, root: str, settings: Settings = DEFAULT)
 def topic_count_sweep(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Relative reconstruction error and topic-size balance for each topic count of the sweep."""
     s = stages(spark, root, settings)
-    rows = []
-    for k in s.c.sweep_topics:
-        m = s.model("broad", k)
-        err = m.relative_errors()
-        rows.append((int(k), float(err[-1]) if err else None, len(m.losses)))
-    errs = spark.createDataFrame(rows, "topic_count int, relative_error double, passes int")
-    sizes = []
-    for k in s.c.sweep_topics:
-        w = NMF.project(s.tfidf("broad").join(s.d_documents().select("document_id"), "document_id", "left_semi"),
-                        s.model("broad", k))
-        a = TP.assign_topics(w, s.documents)
-        per = a.groupBy("dominant_topic").agg(F.count(F.lit(1)).alias("n"))
-        strength = a.agg(F.avg("topic_strength").alias("mean_top_strength"),
-                         F.percentile("topic_strength", F.lit(0.5)).alias("median_top_strength"))
-        bal = per.agg(F.min("n").alias("smallest_topic"), F.max("n").alias("largest_topic"))
-        sizes.append(with_scalars(bal, strength).withColumn("topic_count", F.lit(int(k))))
-    out = sizes[0]
-    for x in sizes[1:]:
-        out = out.unionByName(x)
-    j = errs.join(out, "topic_count", "left")
+    models = NMF.fit_models(s.fit_weights(), s.c.sweep_topics, s.c.seed, s.c.max_iter)
+    errors = spark.createDataFrame([(k, (m.relative_errors() or [None])[-1], len(m.losses)) for k, m in models.items()],
+                                   "topic_count int, relative_error double, passes int")
+    # Of equally strong topics, the first one leads.
+    leading = NMF.project_all(s.fit_weights(), list(models.values())).groupBy("topic_count", "document_id").agg(
+        F.max("weight").alias("strength"), F.max_by("topic", F.struct("weight", -F.col("topic"))).alias("topic"))
+    strength = leading.groupBy("topic_count").agg(F.avg("strength").alias("mean_top_strength"),
+                                                  F.percentile("strength", F.lit(0.5)).alias("median_top_strength"))
+    sizes = leading.groupBy("topic_count", "topic").count().groupBy("topic_count").agg(
+        F.min("count").alias("smallest_topic"), F.max("count").alias("largest_topic"))
+    j = errors.join(strength, "topic_count", "left").join(sizes, "topic_count", "left")
     return j.select("topic_count", "relative_error", "passes", "mean_top_strength", "median_top_strength",
                     F.col("smallest_topic").cast("bigint"), F.col("largest_topic").cast("bigint"),
                     F.try_divide(F.col("largest_topic").cast("double"), F.col("smallest_topic").cast("double"))

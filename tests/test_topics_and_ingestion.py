@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.operators import nmf as NMF
 from reviewscope.operators import catalog as C
+from reviewscope.operators import terms as V
 from reviewscope.plans import ingestion as I
 from reviewscope.sources.tables import read_table
 from reviewscope.streaming.reviews import read_core_reviews, run_review_landing
@@ -37,6 +38,46 @@ def test_nmf_recovers_planted_topics_and_loss_falls(spark):
     assert m.relative_errors()[-1] < rank1.relative_errors()[-1]
 
 
+def test_models_fitted_together_equal_single_ones_and_find_planted_themes(spark):
+    rng = np.random.default_rng(3)
+    themes = [[f"theme{t}_{j}" for j in range(8)] for t in range(10)]
+    common = [f"common{j}" for j in range(40)]
+    rows = []
+    for d in range(400):
+        main, side = rng.choice(10, 2, replace=False)
+        words = [*rng.choice(themes[main], 5, False), *rng.choice(themes[side], 2, False), *rng.choice(common, 8, False)]
+        rows += [(f"d{d}", str(w), len(words) ** -0.5) for w in words]
+    x = spark.createDataFrame(rows, "document_id string, term string, weight double")
+    models = NMF.fit_models(x, (4, 12))
+    for k, model in models.items():
+        alone = NMF.fit_nmf(x, k)
+        assert model.k == k and all(b <= a + 1e-9 for a, b in zip(model.losses, model.losses[1:]))
+        assert abs(model.losses[-1] / alone.losses[-1] - 1) < 0.01
+    assert models[12].losses[-1] < models[4].losses[-1]
+    assert len(models[12].losses) < 60
+    tops = [set(np.array(models[12].terms)[np.argsort(-h)[:15]]) for h in models[12].H]
+    assert sum(any(len(top & set(theme)) >= 6 for top in tops) for theme in themes) >= 8
+    both = NMF.project_all(x, list(models.values()))
+    assert {(r["topic_count"], r["count"]) for r in both.groupBy("topic_count").count().collect()} == {(4, 1600), (12, 4800)}
+
+
+def test_more_topics_than_terms(spark):
+    x = spark.createDataFrame([("a", "one", 1.0), ("b", "two", 1.0)], "document_id string, term string, weight double")
+    model = NMF.fit_nmf(x, k=5)
+    assert model.H.shape == (5, 2) and model.losses[-1] < 1e-6
+    assert NMF.fit_nmf(x.limit(0), k=2).terms == []
+
+
+def test_early_pruning_keeps_every_frequent_term(spark):
+    texts = ["alpha beta gamma", "alpha beta delta", "beta alpha beta alpha", "alpha rare1 beta", None, "", "gamma rare2"]
+    views = spark.createDataFrame([(f"d{i}", t) for i, t in enumerate(texts)], "document_id string, view_text string")
+    whole, pruned = V.term_frequencies(views, 1, 3), V.term_frequencies(views, 1, 3, min_df=2)
+    counts = lambda tf: sorted(map(tuple, V.ngram_counts(tf, len(texts), min_df=2).collect()))
+    assert counts(pruned) == counts(whole) == [
+        ("alpha", 1, 4, 5), ("alpha beta", 2, 3, 3), ("beta", 1, 4, 5), ("gamma", 1, 2, 2)]
+    assert {r["term"] for r in pruned.collect()}.isdisjoint({"rare1", "alpha rare1", "rare1 beta", "delta", "gamma rare2"})
+
+
 def test_projection_meets_optimality_conditions(spark):
     x, _ = _planted(spark, n_docs=30)
     m = NMF.fit_nmf(x, k=3, seed=1, max_iter=20)
