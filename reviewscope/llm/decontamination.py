@@ -137,14 +137,15 @@ def phrase_matches(index: DataFrame, queries: DataFrame, width: int = 10, slack:
     Returns one row per document: ``doc_id``, ``n_words`` and ``matches``, an array of (item, start, stop, exact) in
     words. With ``slack`` above 0 each word of a window may stand that many words off its place (proximity). Posting
     lists are intersected from the window's rarest term on. Items go out in blocks of bounded size, each against the
-    whole index. NULL item ids and texts are left out.
+    whole index; a block's matches are stored before the next one is read. NULL item ids and texts are left out.
     """
     items = queries.where("item_id is not null and text is not null") \
         .select(F.col("item_id").cast("string").alias("item_id"), "text")
+    work = Workspace(index.sparkSession, "phrase-matches")
     found = None
     for block in _query_blocks(items):
         phrases = phrase_windows(block, width)
-        part = index.mapInArrow(lambda batches, phrases=phrases: _search(batches, phrases, slack), MATCHES)
+        part = work.save(index.mapInArrow(lambda batches, phrases=phrases: _search(batches, phrases, slack), MATCHES), "block")
         found = part if found is None else found.unionByName(part)
     return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
                                        F.flatten(F.collect_list("matches")).alias("matches"))
@@ -173,7 +174,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark overlap of the whole ``documents`` table, with a digest of the item ids found."""
     read = lambda name: spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
     return benchmark_overlap(read("documents"), read("benchmark")) \
-        .withColumn("items_sha256", F.sha2(F.concat_ws(",", "items"), 256)).drop("items")
+        .select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
 
 
 ship_with_tasks(__name__)

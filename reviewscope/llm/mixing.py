@@ -96,7 +96,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of the whole ``documents`` table takes from each document."""
-    return mix_sources(spark.read.parquet(os.path.join(folder, "documents.parquet")))
+    return mix_sources(spark.read.parquet(os.path.join(folder, "documents.parquet"))) \
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "finish")
 
 
 ship_with_tasks(__name__)
