@@ -150,3 +150,13 @@ def test_batch_least_squares_equals_exact_solver():
     targets = rng.normal(size=(50, 40)) @ H.T
     batch = NMF.solve_batch(H @ H.T, targets)
     assert np.allclose(batch, [NMF.nnls_gram(H @ H.T, b) for b in targets], atol=1e-7)
+
+
+def test_rows_with_similar_topics_are_solved_in_batches(monkeypatch):
+    rng = np.random.default_rng(5)
+    H = rng.random((6, 1)) @ np.ones((1, 40)) + 0.3 * rng.random((6, 40))
+    targets = rng.random((200, 40)) @ H.T
+    exact = [NMF.nnls_gram(H @ H.T, b) for b in targets]
+    one_by_one = []
+    monkeypatch.setattr(NMF, "nnls_gram", lambda G, b: one_by_one.append(b))
+    assert np.allclose(NMF.solve_batch(H @ H.T, targets), exact, atol=1e-9) and not one_by_one

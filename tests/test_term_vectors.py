@@ -2,6 +2,8 @@
 
 import math
 
+import pandas as pd
+
 from reviewscope.operators import terms as V
 from reviewscope.operators import text as T
 from reviewscope.operators.lexicon import Lexicon
@@ -66,3 +68,11 @@ def test_cleaning_replaces_whole_words_only_and_keeps_order(spark):
         [("a", "It won't charge&excl; It STOPPED-working br, not brown. 5 years old; 3rd A1b2c3d4 deadbeef0123 x")],
         "document_id string, aggregated_text string")
     assert T.normalize_corpus(docs, lex).first()["normalized_text"] == "it will not charge it stopped_working not brown"
+
+
+def test_words_are_numbered_by_batch():
+    asked = []
+    kept = T.apply_rule(pd.Series(["  good good\tlamp", None, "", "bad good review_boundary"]),
+                        lambda token: asked.append(token) or {"bad": None, "lamp": "light"}.get(token, token))
+    assert list(kept["text"]) == ["good good light", "", "", "good review_boundary"] and list(kept["token_count"]) == [3, 0, 0, 1]
+    assert sorted(asked) == ["bad", "good", "lamp", "review_boundary"]
