@@ -70,6 +70,15 @@ def test_cleaning_replaces_whole_words_only_and_keeps_order(spark):
     assert T.normalize_corpus(docs, lex).first()["normalized_text"] == "it will not charge it stopped_working not brown"
 
 
+def test_documents_of_a_group_are_counted_where_they_lie(spark):
+    groups = spark.createDataFrame([("a", 0), ("b", 0), ("c", 1), ("d", None)], "document_id string, topic int")
+    views = _views(spark).join(groups, "document_id")
+    terms = spark.createDataFrame([("screen",), ("screen cracked",), ("dark room",), ("went far",)], "term string")
+    counts = V.group_frequencies(views.select("topic", "view_text"), ["topic"], terms)
+    assert sorted(map(tuple, counts.collect()), key=str) == sorted(
+        [(0, "screen", 2), (0, "screen cracked", 2), (None, "dark room", 1)], key=str)
+
+
 def test_words_are_numbered_by_batch():
     asked = []
     kept = T.apply_rule(pd.Series(["  good good\tlamp", None, "", "bad good review_boundary"]),
