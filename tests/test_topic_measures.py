@@ -1,8 +1,11 @@
 """Measures of topics on small hand-made assignments: shares, labels at their cut-offs, and missing roles or values."""
 
+from threading import Barrier
+
 import pytest
 
 from reviewscope.operators import topics as TP
+from reviewscope.plans.corpus import CorpusStages
 
 D, S = TP.ROLE_D, TP.ROLE_S
 PREMIUM, OTHER = "Premium", TP.PRICE_BANDS[0]
@@ -106,3 +109,15 @@ def test_driver_status(spark):
         0: ("Strong", "Root-cause heavy", True, "Root-cause dominant"), 1: ("Moderate", "Mixed", True, "Mixed"),
         2: ("Weak", "Remedy-heavy", True, "Remedy-heavy"), 3: ("Strong", "Root-cause heavy", False, "Watch"),
         4: ("Strong", "Mixed", False, "Watch"), 5: ("Strong", "Mixed", False, "Watch")}
+
+
+def test_views_are_worked_out_at_the_same_time(spark):
+    stages = CorpusStages(spark, "unused")
+    stages.__dict__.update(lexicon=None, documents=None, clipped=None, tokens=None)
+    all_there = Barrier(3)
+
+    def build(view):
+        all_there.wait(timeout=20)
+        return view.upper()
+
+    assert stages.per_view(build) == {"broad": "BROAD", "root_cause": "ROOT_CAUSE", "product_cause": "PRODUCT_CAUSE"}
