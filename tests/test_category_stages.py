@@ -37,4 +37,4 @@ def test_text_foundation_reads_and_stores_its_category_only(spark, tmp_path):
     reviews = [t for t in stored.values() if {"category_name", "user_id"} <= set(t.columns)]
     assert reviews and all({r["category_name"] for r in t.select("category_name").distinct().collect()} == {"electronics"} for t in reviews)
     # A later job goes on from the stages of all categories.
-    assert not list((tmp_path / "shared").glob("category_*"))
+    assert not list((tmp_path / "shared").glob("single_category_*"))
